@@ -2,10 +2,12 @@
 
 The stored state is a list of folders, oldest first: the base deployment
 folder, then one output folder per recording or posting run. Each folder
-holds ``<table>.parquet`` (a file or a folder of part files). Append-only
-tables (facts, readings, discovered dimensions) are the union over all
-folders; tables a run rewrites whole (report nodes, upserted resources) are
-read from the newest folder that has them.
+holds ``<table>.parquet`` (a file or a folder of part files). A table is
+the union of its rows over all folders, starting at the newest folder that
+marks its version as a full replacement (``<table>.replaces``): appends
+(facts, readings, discovered dimensions) just add rows, while a run that
+rewrites a table whole (merged report nodes, upserted resources) starts it
+afresh.
 
 Runs never modify an existing folder, so a crashed run leaves the previous
 state intact and is simply repeated into a fresh folder.
@@ -24,8 +26,6 @@ from usagebook.sources.tables import prepare_session, table_path
 
 log = logging.getLogger(__name__)
 
-REPLACED_TABLES = ("resource_node", "usage_resource")
-
 # Dimension tables discovered by recording that the base folder may lack.
 EXTRA_SCHEMAS = {"resource_kind": schemas.RESOURCE_KIND, "meter": schemas.METER}
 
@@ -34,13 +34,21 @@ def _schema(name: str):
     return schemas.TABLES.get(name) or EXTRA_SCHEMAS[name]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath)
 
 
+def _marker(folder: str, name: str) -> str:
+    return os.path.join(folder, f"{name}.replaces")
+
+
 class StoredTables:
     """Read the current state of every table across a list of folders."""
 
@@ -59,12 +67,14 @@ class StoredTables:
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def read(self, name: str) -> DataFrame:
-        parts = [(f, self._read(f, name)) for f in self.folders]
-        parts = [df for _, df in parts if df is not None]
+        start = 0
+        for i, f in enumerate(self.folders):
+            if i > 0 and _exists(self.spark, _marker(f, name)):
+                start = i
+        parts = [self._read(f, name) for f in self.folders[start:]]
+        parts = [df for df in parts if df is not None]
         if not parts:
             return self.spark.createDataFrame([], _schema(name))
-        if name in REPLACED_TABLES:
-            return parts[-1]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -76,13 +86,21 @@ class StoredTables:
         return self.read(name)
 
 
-def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> str:
-    """Write one table of a run folder; the run folder is new, so nothing is overwritten."""
+def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None,
+                replaces: bool = False) -> str:
+    """Write one table of a run folder; the run folder is new, so nothing is overwritten.
+
+    ``replaces`` marks the written rows as the table's complete new version.
+    """
     path = table_path(folder, name)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
+    if replaces:
+        spark = df.sparkSession
+        fs, hpath = _fs_path(spark, _marker(folder, name))
+        fs.create(hpath, False).close()
     log.info("wrote %s", path)
     return path
 
