@@ -1,0 +1,13 @@
+import pytest
+
+from tests.compare import assert_same_rows
+from usagebook.plans import billing
+from usagebook.plans.reference_sql import reference_sql
+
+JOBS = ["price_measurements", "effective_price_ranges", "unpriced_kinds", "unbalanced_transactions",
+        "trial_balance", "ledger_wide", "credit_balance"]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_matches_reference_sql(spark, folder, job):
+    assert_same_rows(getattr(billing, job)(spark, folder), reference_sql(job), folder)

@@ -1,0 +1,99 @@
+"""Pricing, ledger and month-close jobs over the stored tables of one folder."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from usagebook.functions import periods
+from usagebook.operators import ledger, pricing
+from usagebook.sources.store import StoredTables, read_written, with_reading_hour, write_table
+from usagebook.sources.tables import Tables, new_run_dir
+
+log = logging.getLogger(__name__)
+
+PRICING_AS_OF = "2025-04-02 00:00:00"
+UNPRICED_AT = "2025-03-15 00:00:00"
+
+
+def price_period(spark: SparkSession, store, as_of, out_folder: str) -> tuple[DataFrame, int]:
+    """Price the period's unpriced measurements and write them, partitioned by reading hour.
+
+    Returns the written rows and the count of newly priced rows.
+    """
+    priced = pricing.price_measurements(store.usage_measurement, store.usage_reading, store.usage_resource,
+                                        store.price_list, as_of)
+    write_table(with_reading_hour(priced), out_folder, "priced_measurement", partition_by="reading_hour")
+    written = read_written(spark, out_folder, "priced_measurement")
+    newly = written.filter("newly_priced").count()
+    log.info("pricing: %d measurements newly priced for the period before %s", newly, as_of)
+    return written, newly
+
+
+def price_measurements(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) -> DataFrame:
+    """Price the month before ``as_of``; never reprices a priced row."""
+    out = new_run_dir(spark, "pricing")
+    written, _ = price_period(spark, Tables(spark, folder), as_of, out)
+    return written.select(*pricing.PRICED_COLUMNS)
+
+
+def effective_price_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.effective_price_ranges(Tables(spark, folder).price_list)
+
+
+def unpriced_kinds(spark: SparkSession, folder: str, at=UNPRICED_AT) -> DataFrame:
+    t = Tables(spark, folder)
+    return pricing.unpriced_kinds(t.usage_resource, t.price_list, at)
+
+
+def unbalanced_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.unbalanced_transactions(Tables(spark, folder).ledger_txn)
+
+
+def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.trial_balance(Tables(spark, folder).ledger_txn)
+
+
+def ledger_wide(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger.ledger_wide(t.ledger_txn, t.ledger_account)
+
+
+def credit_balance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger.credit_balance(t.ledger_txn, t.ledger_account)
+
+
+class UnbalancedLedger(RuntimeError):
+    pass
+
+
+def close_month_run(store: StoredTables, as_of, out_folder: str, zone: str = periods.BUSINESS_ZONE) -> DataFrame:
+    """Price and post one month as a unit; returns the new transactions (possibly none).
+
+    Writes the priced facts, then the new ``usage_post`` transactions in one
+    ledger append. The write is refused when a customer lacks a credit_pool
+    or credits_used account or when any new transaction does not balance.
+    """
+    spark = store.spark
+    priced, _ = price_period(spark, store, as_of, out_folder)
+    totals = ledger.customer_period_totals(priced, store.usage_resource, store.cf_org)
+    postings = ledger.usage_postings(totals, store.ledger_txn, as_of, zone)
+    max_id = store.ledger_txn.agg(F.max("id")).first()[0] or 0
+    txns = ledger.usage_transactions(postings, store.ledger_account, max_id + 1)
+    write_table(txns, out_folder, "pending_txn")
+    pending = read_written(spark, out_folder, "pending_txn")
+    if not pending.filter(F.col("entries").isNull()).isEmpty():
+        raise UnbalancedLedger("a customer with usage has no credit_pool or credits_used account")
+    if not ledger.unbalanced_transactions(pending).isEmpty():
+        raise UnbalancedLedger("a new transaction does not balance")
+    write_table(pending, out_folder, "ledger_txn")
+    return pending
+
+
+def close_month(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) -> DataFrame:
+    """Monthly close of the month before ``as_of`` into a fresh run folder."""
+    out = new_run_dir(spark, "close")
+    return close_month_run(StoredTables(spark, [folder]), as_of, out)
