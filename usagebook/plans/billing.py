@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from usagebook.functions import periods
 from usagebook.operators import ledger, pricing
-from usagebook.sources.store import StoredTables, read_written, with_reading_hour, write_table
+from usagebook.sources.store import StoredTables, read_written, with_reading_day, write_table
 from usagebook.sources.tables import Tables, new_run_dir
 
 log = logging.getLogger(__name__)
@@ -19,13 +19,13 @@ UNPRICED_AT = "2025-03-15 00:00:00"
 
 
 def price_period(spark: SparkSession, store, as_of, out_folder: str) -> tuple[DataFrame, int]:
-    """Price the period's unpriced measurements and write them, partitioned by reading hour.
+    """Price the period's unpriced measurements and write them, partitioned by reading day.
 
     Returns the written rows and the count of newly priced rows.
     """
     priced = pricing.price_measurements(store.usage_measurement, store.usage_reading, store.usage_resource,
                                         store.price_list, as_of)
-    write_table(with_reading_hour(priced), out_folder, "priced_measurement", partition_by="reading_hour")
+    write_table(with_reading_day(priced), out_folder, "priced_measurement", partition_by="reading_day")
     written = read_written(spark, out_folder, "priced_measurement")
     newly = written.filter("newly_priced").count()
     log.info("pricing: %d measurements newly priced for the period before %s", newly, as_of)

@@ -3,7 +3,7 @@
 Recording claims each free UTC hour for the first snapshot received in it,
 screens that snapshot's observations, then writes - in this order - the new
 dimensions (meters, orgs, kinds, resources, merged report nodes), the hour's
-measurements (partitioned by reading hour) and finally the reading rows.
+measurements (partitioned by reading day) and finally the reading rows.
 Loaders only trust facts whose reading exists, so a run that dies half-way
 leaves no visible partial hour, and a repeated run finds every hour taken and
 writes nothing new.
@@ -20,7 +20,7 @@ from usagebook.functions import periods
 from usagebook.functions.joins import broadcast_if_small
 from usagebook.operators import meters, recording
 from usagebook.sources import inventory
-from usagebook.sources.store import StoredTables, read_written, with_reading_hour, write_table
+from usagebook.sources.store import StoredTables, read_written, with_reading_day, write_table
 from usagebook.sources.tables import Tables, new_run_dir
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ ONEOFF_AT = "2025-04-05 12:30:00"
 
 
 def _measurement_rows(obs: DataFrame) -> DataFrame:
-    return with_reading_hour(obs.select(
+    return with_reading_day(obs.select(
         (F.unix_seconds("reading_created_at") / 3600).cast("long").alias("reading_id"),
         "meter", "resource_natural_id", "value",
         F.lit(None).cast("long").alias("amount_microcredits"),
@@ -81,7 +81,7 @@ def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame,
 
     # Then facts, then the readings that make them visible.
     recorded = acc.withColumnRenamed("snapshot_ts", "reading_created_at")
-    write_table(_measurement_rows(recorded), out_folder, "usage_measurement", partition_by="reading_hour")
+    write_table(_measurement_rows(recorded), out_folder, "usage_measurement", partition_by="reading_day")
     write_table(recording.readings_for(winners.select("snapshot_ts")), out_folder, "usage_reading")
     return recorded.select(*RECORDED_COLUMNS)
 
@@ -125,7 +125,7 @@ def record_oneoff(store: StoredTables, apps: DataFrame, requested: DataFrame, at
         write_table(recording.upsert_resources(store.usage_resource, changes), out_folder, "usage_resource",
                     replaces=True)
         stamped = obs.withColumn("reading_created_at", at_col)
-        write_table(_measurement_rows(stamped), out_folder, "usage_measurement", partition_by="reading_hour")
+        write_table(_measurement_rows(stamped), out_folder, "usage_measurement", partition_by="reading_day")
         reading = store.spark.range(1).select(at_col.alias("snapshot_ts"))
         write_table(recording.readings_for(reading, periodic=False), out_folder, "usage_reading")
     return obs.withColumn("recorded", F.lit(free))

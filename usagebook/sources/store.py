@@ -93,6 +93,10 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None
     ``replaces`` marks the written rows as the table's complete new version.
     """
     path = table_path(folder, name)
+    if partition_by:
+        # Let adaptive execution size the write tasks per partition value:
+        # small days are coalesced, heavy ones split across several files.
+        df = df.hint("rebalance", partition_by)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
@@ -112,9 +116,13 @@ def read_written(spark: SparkSession, folder: str, name: str, schema=None) -> Da
     return reader.parquet(table_path(folder, name))
 
 
-def with_reading_hour(measurements: DataFrame, created_at: str = "reading_created_at") -> DataFrame:
-    return measurements.withColumn("reading_hour", F.date_format(F.date_trunc("hour", created_at),
-                                                                 "yyyy-MM-dd'T'HH"))
+def with_reading_day(measurements: DataFrame, created_at: str = "reading_created_at") -> DataFrame:
+    """Add the ``reading_day`` partition column (UTC date of the reading, ``yyyy-MM-dd``).
+
+    Day partitions keep file counts sane for hourly appends while still
+    letting a month's jobs prune to 28-31 partitions.
+    """
+    return measurements.withColumn("reading_day", F.date_format(created_at, "yyyy-MM-dd"))
 
 
 def folder_of(path: str) -> str:
