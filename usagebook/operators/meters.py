@@ -122,25 +122,34 @@ def reading_union(meter_details: list[DataFrame], orgs: DataFrame) -> DataFrame:
 
 def build_nodes_detail(apps: DataFrame, processes: DataFrame, instances: DataFrame,
                        orgs: DataFrame) -> DataFrame:
-    """Org, space and leaf report nodes per snapshot, with ``snapshot_ts`` kept.
+    """Org, space and leaf report nodes, each with the latest ``snapshot_ts`` that produced it.
 
     Slugs sanitise every part; the org slug uses the catalog's org name ('' if
     unknown). Apps without an included space get only an orphan leaf under the
     unassigned customer.
     """
     app_rows = _started_apps(apps).select(
-        "snapshot_ts", "guid", "space", paths.slug(F.lit("app"), F.col("name")).alias("leaf_slug"))
+        "snapshot_ts", "guid", "space", F.lit("app").alias("leaf_kind"), F.col("name").alias("leaf_name"),
+        F.lit(None).cast("string").alias("plan_name"), F.lit(None).cast("string").alias("offering_name"))
     svc_rows = instances.filter(F.col("type") == "managed").select(
-        "snapshot_ts", "guid", "space",
-        paths.slug(F.lit("svc"), F.col("service_plan.service_offering.name"), F.col("service_plan.name"),
-                   F.col("name")).alias("leaf_slug"))
-    rows = app_rows.unionByName(svc_rows)
+        "snapshot_ts", "guid", "space", F.lit("svc").alias("leaf_kind"), F.col("name").alias("leaf_name"),
+        F.col("service_plan.name").alias("plan_name"),
+        F.col("service_plan.service_offering.name").alias("offering_name"))
+    # The same app or instance is listed in every snapshot: collapse to one
+    # row per distinct listing (keeping its latest snapshot) before slugging.
+    rows = app_rows.unionByName(svc_rows).groupBy(
+        "guid", "space", "leaf_kind", "leaf_name", "plan_name", "offering_name"
+    ).agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    leaf = F.when(F.col("leaf_kind") == "app", paths.slug(F.lit("app"), F.col("leaf_name"))).otherwise(
+        paths.slug(F.lit("svc"), F.col("offering_name"), F.col("plan_name"), F.col("leaf_name")))
+    rows = rows.select("snapshot_ts", "guid", "space", leaf.alias("leaf_slug"))
     lookup = _org_lookup(orgs)
     rows = rows.join(lookup, rows.space.organization_guid == lookup.org_key, "left")
     customer = F.coalesce(F.col("customer_id"), F.lit(paths.UNASSIGNED_CUSTOMER))
-    org_slug = paths.slug(F.lit("cforg"), F.col("org_name"))
+    rows = rows.select("*", paths.slug(F.lit("cforg"), F.col("org_name")).alias("org_slug"),
+                       paths.slug(F.lit("space"), F.col("space.name")).alias("space_slug"))
+    org_slug, space_slug = F.col("org_slug"), F.col("space_slug")
     org_path = F.concat(F.lit("apps.usage."), org_slug)
-    space_slug = paths.slug(F.lit("space"), F.col("space.name"))
     space_path = F.concat(org_path, F.lit("."), space_slug)
     has_space = F.col("space").isNotNull()
     node = lambda rid, s, p: F.struct(rid.alias("resource_natural_id"), s.alias("slug"), p.alias("path"))
