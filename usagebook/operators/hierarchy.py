@@ -129,3 +129,34 @@ def kind_drift(resources: DataFrame, instances: DataFrame) -> DataFrame:
     return stored.join(latest, "natural_id").filter(
         F.col("latest_kind").isNotNull() & ~F.col("latest_kind").eqNullSafe(F.col("stored_kind"))
     ).select("natural_id", "stored_kind", "latest_kind", "latest_snapshot_ts")
+
+
+def move_subtrees(table: DataFrame, moves: DataFrame, key: list[str], scope: list[str]) -> DataFrame:
+    """Re-parent path subtrees of any table with a dotted ``path`` column.
+
+    ``moves`` holds the ``key`` of each moved row and ``new_parent``. Rows
+    sharing the ``scope`` columns (e.g. the customer) with a moved row and at
+    or below its path are rewritten; a move into its own subtree is refused;
+    with overlapping moves a row follows the deepest moved ancestor.
+    """
+    roots = moves.join(table.select(*key, *[c for c in scope if c not in key], F.col("path").alias("from_path")),
+                       key).filter(
+        F.col("from_path").isNotNull() & ~paths.is_at_or_below(F.col("new_parent"), F.col("from_path"))
+    ).select(*scope, "from_path", "new_parent", F.struct(*key).alias("move_key"))
+    expanded = table.filter(F.col("path").isNotNull()).select(
+        *key, *[c for c in scope if c not in key], "path", F.inline(path_prefixes(F.col("path"))))
+    hits = expanded.join(roots.withColumnRenamed("from_path", "prefix"), [*scope, "prefix"])
+    best = hits.groupBy(*key, "path").agg(
+        F.max(F.struct("depth", "move_key", F.col("prefix").alias("from_path"), "new_parent")).alias("m"))
+    last_label = F.element_at(paths.labels(F.col("m.from_path")), -1)
+    rest = F.substring(F.col("path"), F.length(F.col("m.from_path")) + 1, 1 << 30)
+    rewritten = best.select(*key, "path", F.concat(F.col("m.new_parent"), F.lit("."), last_label, rest)
+                            .alias("new_path"))
+    joined = table.join(rewritten, [*key, "path"], "left")
+    return joined.select(*[F.coalesce("new_path", "path").alias("path") if c == "path" else F.col(c)
+                           for c in table.columns], F.col("new_path").isNotNull().alias("moved"))
+
+
+def move_customers(customers: DataFrame, moves: DataFrame) -> DataFrame:
+    """Re-parent customer subtrees (customer paths are one tree across all customers)."""
+    return move_subtrees(customers, moves, ["id"], [])

@@ -215,3 +215,44 @@ def usage_transactions(postings: DataFrame, accounts: DataFrame, first_id: int)
         "id", "occurred_at", "description", F.lit("usage_post").alias("type"), "customer_id",
         F.when(F.col("pool").isNotNull() & F.col("used").isNotNull(),
                F.array(entry("pool", -1), entry("used", 1))).alias("entries"))
+
+
+def account_types(spark) -> DataFrame:
+    return spark.createDataFrame(ACCOUNT_TYPES, "id int, name string, normal int")
+
+
+def customer_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One account per (customer, account type): the lowest account id."""
+    per = accounts.groupBy("customer_id", "type").agg(F.min("id").alias("account_id"))
+    names = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
+    return per.join(names, "customer_id", "left").select(
+        "customer_id", "customer_name", F.col("type").alias("account_type"), "account_id")
+
+
+def customer_entries(txns: DataFrame, accounts: DataFrame, customers: DataFrame, requests: DataFrame) -> DataFrame:
+    """Entries on accounts of the requested (customer name, account type) pairs; names match exactly."""
+    req = requests.select(F.col("name").alias("customer_name"), F.col("type").alias("account_type")).distinct()
+    named = accounts.join(customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name")),
+                          "customer_id")
+    wanted = named.join(broadcast_if_small(req), (named.customer_name == req.customer_name)
+                        & (named.type == req.account_type), "left_semi")
+    acc = broadcast_if_small(wanted.select(F.col("id").alias("account_id"), "customer_name",
+                                           F.col("type").alias("account_type")))
+    return entries(txns).join(acc, "account_id").select(
+        "customer_name", "account_type", "transaction_id", "account_id", "direction", "amount_microcredits")
+
+
+def accounting_equation(accounts: DataFrame) -> DataFrame:
+    """Names of the top-level account types in use (id a multiple of 100), joined by ' + ' per normal side."""
+    types = account_types(accounts.sparkSession)
+    used = types.join(accounts.select(F.col("type").alias("id")).distinct(), "id", "left_semi").filter(
+        F.col("id") % 100 == 0)
+    return used.groupBy("normal").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("id", "name"))), lambda s: s["name"]),
+                     " + ").alias("equation"))
+
+
+def posted_entries(txns: DataFrame) -> DataFrame:
+    """New transactions flattened to entries, as they will be appended."""
+    return entries(txns).select("transaction_id", "customer_id", "occurred_at", "account_id", "direction",
+                                "amount_microcredits")

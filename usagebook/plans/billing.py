@@ -97,3 +97,51 @@ def close_month(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) -> DataFr
     """Monthly close of the month before ``as_of`` into a fresh run folder."""
     out = new_run_dir(spark, "close")
     return close_month_run(StoredTables(spark, [folder]), as_of, out)
+
+
+def billing_periods(spark: SparkSession, folder: str, zone: str = periods.BUSINESS_ZONE) -> DataFrame:
+    """Each reading with the half-open UTC bounds of the business month it is billed in."""
+    r = Tables(spark, folder).usage_reading
+    local = F.from_utc_timestamp("created_at", zone)
+    start_local = F.date_trunc("month", local)
+    end_local = F.add_months(start_local, 1).cast("timestamp")
+    return r.select("id", "created_at", F.to_utc_timestamp(start_local, zone).alias("period_start"),
+                    F.to_utc_timestamp(end_local, zone).alias("period_end"))
+
+
+def _period_totals(t, as_of):
+    priced = pricing.price_measurements(t.usage_measurement, t.usage_reading, t.usage_resource, t.price_list, as_of)
+    return ledger.customer_period_totals(priced, t.usage_resource, t.cf_org)
+
+
+def customer_period_totals(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) -> DataFrame:
+    """Priced microcredits per customer for the business month before ``as_of`` (nothing written)."""
+    return _period_totals(Tables(spark, folder), as_of)
+
+
+def usage_transactions(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) -> DataFrame:
+    """The amounts a close of the month before ``as_of`` would post, per customer."""
+    t = Tables(spark, folder)
+    return ledger.usage_postings(_period_totals(t, as_of), t.ledger_txn, as_of)
+
+
+def ledger_entries(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) -> DataFrame:
+    """The entries a close of the month before ``as_of`` would append (nothing written)."""
+    t = Tables(spark, folder)
+    postings = ledger.usage_postings(_period_totals(t, as_of), t.ledger_txn, as_of)
+    max_id = t.ledger_txn.agg(F.max("id")).first()[0] or 0
+    return ledger.posted_entries(ledger.usage_transactions(postings, t.ledger_account, max_id + 1))
+
+
+def customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger.customer_accounts(t.billing_customer, t.ledger_account)
+
+
+def accounting_equation(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.accounting_equation(Tables(spark, folder).ledger_account)
+
+
+def customer_entries(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger.customer_entries(t.ledger_txn, t.ledger_account, t.billing_customer, requests)

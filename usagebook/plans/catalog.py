@@ -46,3 +46,19 @@ def measurement_append(spark: SparkSession, folder: str, batch: DataFrame) -> Da
     write_table(days.fillna({"reading_day": "unknown"}), out, "usage_measurement", partition_by="reading_day")
     appended = read_written(spark, out, "usage_measurement").select(*stored.columns)
     return catalog.append_rows(stored, appended)
+
+
+def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key, reference, value and format rule broken in the folder's tables."""
+    from usagebook.operators import audit
+    return audit.integrity_audit(Tables(spark, folder))
+
+
+def table_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer listing: every customer by name, nulls last, then id."""
+    return Tables(spark, folder).billing_customer.orderBy(F.col("name").asc_nulls_last(), "id")
+
+
+def bulk_update(spark: SparkSession, folder: str, changes: DataFrame) -> DataFrame:
+    """Org names overwritten by key from ``changes`` (id, name); unknown ids change nothing."""
+    return catalog.bulk_update(Tables(spark, folder).cf_org, changes, ["id"], ["name"])

@@ -38,3 +38,8 @@ def shared_resource_nodes(spark: SparkSession, folder: str) -> DataFrame:
 def kind_drift(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return hierarchy.kind_drift(t.usage_resource, t.service_instance_snap)
+
+
+def move_customers(spark: SparkSession, folder: str, moves: DataFrame) -> DataFrame:
+    """Customers with re-parented path subtrees; moves into their own subtree are refused."""
+    return hierarchy.move_customers(Tables(spark, folder).billing_customer, moves)

@@ -51,3 +51,8 @@ def relative_period_readings(spark: SparkSession, folder: str, today=PERIOD_DAY,
 def usage_tree(spark: SparkSession, folder: str, today=REPORT_DAY) -> DataFrame:
     """Nested per-customer, per-period report tree from the flagship rollup."""
     return reports.usage_tree(usage_rollup(spark, folder, today))
+
+
+def customer_search(spark: SparkSession, folder: str, pattern: str = "group|office") -> DataFrame:
+    """Customers whose name matches ``pattern`` anywhere, case-insensitively."""
+    return reports.customer_search(Tables(spark, folder).billing_customer, pattern)
