@@ -23,7 +23,7 @@ KIND = ["meter", "kind_natural_id"]
 PRICED_COLUMNS = ("reading_id", "meter", "resource_natural_id", "value", "amount_microcredits", "price_id",
                   "newly_priced")
 
-# Stand-ins for unbounded ends while sorting range boundaries.
+# Sentinels for unbounded ends while sorting range boundaries.
 def _min_ts():
     return F.lit("0001-01-01 00:00:00").cast("timestamp")
 
