@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       bounded_by: DataFrame | None = None, per_row: int = 1) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on the
-    small side it is meant for and stops early on a large one.
+    The proof counts ``df`` itself, or - cheaper when ``df`` is derived by
+    joins, windows or aggregates - the table ``bounded_by`` from which it is
+    derived, given that each of its rows yields at most ``per_row`` rows of
+    ``df``. The check reads at most ``max_rows + 1`` rows, so it stays cheap on
+    the small side it is meant for and stops early on a large one.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    source = df if bounded_by is None else bounded_by
+    limit = max_rows // per_row
+    if source.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df

@@ -91,9 +91,9 @@ def price_measurements(measurements: DataFrame, readings: DataFrame, resources:
     per row. ``newly_priced`` marks rows priced now.
     """
     reads = broadcast_if_small(period_readings(readings, as_of, zone).select(
-        F.col("id").alias("reading_id"), F.col("created_at").alias("reading_created_at")))
+        F.col("id").alias("reading_id"), F.col("created_at").alias("reading_created_at")), bounded_by=readings)
     kinds = broadcast_if_small(resources.groupBy("meter", F.col("natural_id").alias("resource_natural_id")).agg(
-        F.min("kind_natural_id").alias("kind_natural_id")))
+        F.min("kind_natural_id").alias("kind_natural_id")), bounded_by=resources)
     if enforce_validity:
         ranges = effective_price_ranges(prices)
     else:
@@ -101,8 +101,10 @@ def price_measurements(measurements: DataFrame, readings: DataFrame, resources:
             *KIND, F.lit(None).cast("timestamp").alias("range_from"), F.lit(None).cast("timestamp").alias("range_to"),
             F.col("w.id").alias("price_id"), F.col("w.microcredits_per_unit").alias("microcredits_per_unit"),
             F.col("w.unit").alias("unit"))
+    # Splitting n prices of a kind at their bounds yields fewer than 2n ranges.
     ranges = broadcast_if_small(ranges.select(
-        *KIND, "range_from", "range_to", F.col("price_id").alias("new_price_id"), "microcredits_per_unit", "unit"))
+        *KIND, "range_from", "range_to", F.col("price_id").alias("new_price_id"), "microcredits_per_unit", "unit"),
+        bounded_by=prices, per_row=2)
 
     facts = measurements.join(reads, "reading_id").join(kinds, ["meter", "resource_natural_id"], "left")
     cond = ((facts.meter == ranges.meter) & (facts.kind_natural_id == ranges.kind_natural_id)
@@ -127,6 +129,6 @@ def unpriced_kinds(resources: DataFrame, prices: DataFrame, at) -> DataFrame:
     used = resources.groupBy(*KIND).agg(F.count(F.lit(1)).alias("resources"))
     price_info = prices.groupBy(*KIND).agg(
         F.max(in_range(at_col, F.col("valid_from"), F.col("valid_to"))).alias("valid_now"))
-    joined = used.join(broadcast_if_small(price_info), KIND, "left")
+    joined = used.join(broadcast_if_small(price_info, bounded_by=prices), KIND, "left")
     return joined.filter(~F.coalesce(F.col("valid_now"), F.lit(False))).select(
         *KIND, "resources", F.col("valid_now").isNull().alias("never_priced"))

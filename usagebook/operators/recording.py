@@ -39,7 +39,7 @@ def hourly_reading_dedup(candidates: DataFrame, readings: DataFrame) -> DataFram
     """
     snaps = candidates.groupBy("snapshot_ts").agg(F.min("received_at").alias("received_at"))
     snaps = snaps.withColumn("hour", F.date_trunc("hour", "snapshot_ts"))
-    taken = broadcast_if_small(stored_hours(readings).withColumn("taken", F.lit(True)))
+    taken = broadcast_if_small(stored_hours(readings).withColumn("taken", F.lit(True)), bounded_by=readings)
     first = Window.partitionBy("hour").orderBy(F.col("received_at").asc_nulls_last(), "snapshot_ts")
     return (
         snaps.join(taken, "hour", "left")
@@ -76,14 +76,14 @@ def discover_meters(accepted_obs: DataFrame, resources: DataFrame) -> DataFrame:
     """Meter names seen in accepted observations, not blank, not yet stored."""
     known = resources.select("meter").distinct()
     seen = accepted_obs.select("meter").filter(F.length(F.trim("meter")) > 0).distinct()
-    return seen.join(broadcast_if_small(known), "meter", "left_anti")
+    return seen.join(broadcast_if_small(known, bounded_by=resources), "meter", "left_anti")
 
 
 def discover_orgs(accepted_obs: DataFrame, orgs: DataFrame) -> DataFrame:
     """Unknown org ids (compared lower-case) of accepted observations, with no name or customer."""
     known = orgs.select(F.lower("id").alias("id")).distinct()
     seen = accepted_obs.filter(F.col("org_id").isNotNull()).select(F.col("org_id").alias("id")).distinct()
-    return seen.join(broadcast_if_small(known), "id", "left_anti").select(
+    return seen.join(broadcast_if_small(known, bounded_by=orgs), "id", "left_anti").select(
         "id", F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("customer_id"))
 
 
@@ -92,7 +92,7 @@ def discover_kinds(accepted_obs: DataFrame, resources: DataFrame) -> DataFrame:
     known = resources.select("meter", F.col("kind_natural_id").alias("natural_id")).distinct()
     seen = accepted_obs.select("meter", F.col("kind_natural_id").alias("natural_id")).distinct()
     cond = (seen.meter.eqNullSafe(known.meter)) & (seen.natural_id.eqNullSafe(known.natural_id))
-    return seen.join(broadcast_if_small(known), cond, "left_anti").select(
+    return seen.join(broadcast_if_small(known, bounded_by=resources), cond, "left_anti").select(
         "meter", "natural_id", F.lit(None).cast("string").alias("name"))
 
 
