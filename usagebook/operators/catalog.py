@@ -18,7 +18,7 @@ class KeyClash(ValueError):
 
 def key_lookup(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Stored rows whose key equals a requested key exactly; each row once, however often requested."""
-    return table.join(broadcast_if_small(keys.select(*on).distinct()), on, "left_semi")
+    return table.join(broadcast_if_small(keys.select(*on).distinct()), on, "left_semi").select(*table.columns)
 
 
 def key_clashes(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
