@@ -142,7 +142,7 @@ def build_nodes_detail(apps: DataFrame, processes: DataFrame, instances: DataFra
     ).agg(F.max("snapshot_ts").alias("snapshot_ts"))
     leaf = F.when(F.col("leaf_kind") == "app", paths.slug(F.lit("app"), F.col("leaf_name"))).otherwise(
         paths.slug(F.lit("svc"), F.col("offering_name"), F.col("plan_name"), F.col("leaf_name")))
-    rows = rows.select("snapshot_ts", "guid", "space", leaf.alias("leaf_slug"))
+    rows = rows.select("snapshot_ts", "guid", "space", "leaf_kind", leaf.alias("leaf_slug"))
     lookup = _org_lookup(orgs)
     rows = rows.join(lookup, rows.space.organization_guid == lookup.org_key, "left")
     customer = F.coalesce(F.col("customer_id"), F.lit(paths.UNASSIGNED_CUSTOMER))
@@ -151,10 +151,10 @@ def build_nodes_detail(apps: DataFrame, processes: DataFrame, instances: DataFra
     org_slug, space_slug = F.col("org_slug"), F.col("space_slug")
     org_path = F.concat(F.lit("apps.usage."), org_slug)
     space_path = F.concat(org_path, F.lit("."), space_slug)
-    has_space = F.col("space").isNotNull()
+    orphan = F.col("space").isNull() & (F.col("leaf_kind") == "app")
     node = lambda rid, s, p: F.struct(rid.alias("resource_natural_id"), s.alias("slug"), p.alias("path"))
     nodes = F.when(
-        has_space,
+        ~orphan,
         F.array(
             node(F.col("space.organization_guid"), org_slug, org_path),
             node(F.col("space.guid"), space_slug, space_path),
@@ -162,10 +162,13 @@ def build_nodes_detail(apps: DataFrame, processes: DataFrame, instances: DataFra
         ),
     ).otherwise(F.array(node(F.col("guid"), F.col("leaf_slug"),
                              F.concat(F.lit("orphan."), F.col("leaf_slug")))))
-    return rows.select(
-        "snapshot_ts", F.when(has_space, customer).otherwise(F.lit(paths.UNASSIGNED_CUSTOMER)).alias("customer_id"),
+    built = rows.select(
+        "snapshot_ts", F.when(orphan, F.lit(paths.UNASSIGNED_CUSTOMER)).otherwise(customer).alias("customer_id"),
         F.inline(nodes),
     )
+    # An instance without its included space has no org or space id to hang
+    # a node on; it keeps its leaf (under empty org and space names).
+    return built.filter(F.col("resource_natural_id").isNotNull())
 
 
 def build_nodes(apps: DataFrame, processes: DataFrame, instances: DataFrame, orgs: DataFrame) -> DataFrame:

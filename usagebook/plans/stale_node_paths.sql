@@ -1,10 +1,10 @@
 -- Stored nodes whose path differs from the one built from the newest snapshot listing them.
 WITH built AS (
     WITH rows AS (
-        SELECT snapshot_ts, guid, space, regexp_replace(concat_ws('_', 'app', coalesce(name, '')), '[^A-Za-z0-9_]', '_', 'g') AS leaf
+        SELECT snapshot_ts, guid, space, 'app' AS kind, regexp_replace(concat_ws('_', 'app', coalesce(name, '')), '[^A-Za-z0-9_]', '_', 'g') AS leaf
         FROM app_snap WHERE state = 'STARTED'
         UNION ALL
-        SELECT snapshot_ts, guid, space,
+        SELECT snapshot_ts, guid, space, 'svc',
                regexp_replace(concat_ws('_', 'svc', coalesce(service_plan.service_offering.name, ''),
                                         coalesce(service_plan.name, ''), coalesce(name, '')),
                               '[^A-Za-z0-9_]', '_', 'g')
@@ -18,16 +18,16 @@ WITH built AS (
     SELECT * FROM (
         SELECT snapshot_ts, customer_id, space.organization_guid AS resource_natural_id, org_slug AS slug,
                'apps.usage.' || org_slug AS path
-        FROM r WHERE space IS NOT NULL
+        FROM r WHERE NOT (space IS NULL AND kind = 'app') AND space.organization_guid IS NOT NULL
         UNION ALL
         SELECT snapshot_ts, customer_id, space.guid, space_slug, 'apps.usage.' || org_slug || '.' || space_slug
-        FROM r WHERE space IS NOT NULL
+        FROM r WHERE NOT (space IS NULL AND kind = 'app') AND space.guid IS NOT NULL
         UNION ALL
         SELECT snapshot_ts, customer_id, guid, leaf, 'apps.usage.' || org_slug || '.' || space_slug || '.' || leaf
-        FROM r WHERE space IS NOT NULL
+        FROM r WHERE NOT (space IS NULL AND kind = 'app')
         UNION ALL
         SELECT snapshot_ts, 'ffffffff-ffff-ffff-ffff-ffffffffffff', guid, leaf, 'orphan.' || leaf
-        FROM r WHERE space IS NULL
+        FROM r WHERE space IS NULL AND kind = 'app'
     )
 ), newest AS (
     SELECT customer_id, resource_natural_id, path FROM (
