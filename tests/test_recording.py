@@ -42,3 +42,13 @@ def test_quarantine_holds_rejected_rows(spark, root):
     q = spark.read.parquet(f"{run}/quarantine.parquet")
     assert q.filter("accepted").count() == 0
     assert set(r.reason for r in q.select("reason").distinct().collect()) <= {"empty", "bad_org"}
+
+
+def test_unfinished_run_stays_hidden(spark, root):
+    folder = f"{root}/sf0.001"
+    store = StoredTables(spark, [folder])
+    run = new_run_dir(spark, "test-partial")
+    from usagebook.sources.store import write_table
+    # A run that wrote facts but died before writing its readings.
+    write_table(store.usage_measurement.limit(5), run, "usage_measurement")
+    assert store.with_run(run).usage_measurement.count() == store.usage_measurement.count()

@@ -12,7 +12,7 @@ from usagebook.streaming import jobs
 LISTINGS = ["app_snap", "process_snap", "service_instance_snap"]
 
 
-def _land_in_waves(spark, folder, waves=3):
+def _land_in_waves(spark, folder, waves=4):
     """Copy the listings into a landing folder as ``waves`` exports, in order of arrival."""
     t = Tables(spark, folder)
     arrivals = t.app_snap.groupBy("snapshot_ts").agg(F.min("received_at").alias("r")).orderBy("r", "snapshot_ts")
@@ -51,8 +51,10 @@ def test_recording_stream_equals_batch_after_restarts(spark, root):
     state = new_run_dir(spark, "stream-state")
     for i in range(n):
         land(i)
-        jobs.run_recording_stream(spark, landing, [folder], state)
-    out = jobs.run_recording_stream(spark, landing, [folder], state)
+        # Compact after every second batch so resumed runs read a compacted state.
+        jobs.run_recording_stream(spark, landing, [folder], state, compact_every=2)
+    out = jobs.run_recording_stream(spark, landing, [folder], state, compact_every=2)
+    assert os.listdir(os.path.join(state, "compactions", "commits"))
     assert _same(out, recording.hourly_usage_recording(spark, folder))
     hours = out.select(F.date_trunc("hour", "reading_created_at").alias("h"), "reading_created_at").distinct()
     assert hours.groupBy("h").count().filter("count > 1").count() == 0

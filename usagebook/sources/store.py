@@ -71,7 +71,13 @@ class StoredTables:
         for i, f in enumerate(self.folders):
             if i > 0 and _exists(self.spark, _marker(f, name)):
                 start = i
-        parts = [self._read(f, name) for f in self.folders[start:]]
+        folders = self.folders[start:]
+        if name == "usage_measurement":
+            # A run writes its readings last: facts of a run folder without
+            # readings belong to a run that did not finish and stay hidden.
+            folders = [f for i, f in enumerate(folders)
+                       if i + start == 0 or _exists(self.spark, table_path(f, "usage_reading"))]
+        parts = [self._read(f, name) for f in folders]
         parts = [df for df in parts if df is not None]
         if not parts:
             return self.spark.createDataFrame([], _schema(name))
@@ -86,6 +92,20 @@ class StoredTables:
         return self.read(name)
 
 
+def compact_store(store: StoredTables, out_folder: str, tables: list[str] | None = None) -> StoredTables:
+    """Write the current rows of every table into one folder, each marked as a full version.
+
+    Long-running recording adds one folder per run; compacting them into a
+    fresh folder keeps later reads to a single scan per table. Returns a store
+    over the compacted folder alone.
+    """
+    names = tables or [n for n in list(schemas.TABLES) + list(EXTRA_SCHEMAS)
+                       if n not in ("app_snap", "process_snap", "service_instance_snap")]
+    for name in names:
+        write_table(store.read(name), out_folder, name, replaces=True)
+    return StoredTables(store.spark, [out_folder])
+
+
 def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None,
                 replaces: bool = False) -> str:
     """Write one table of a run folder; the run folder is new, so nothing is overwritten.

@@ -26,7 +26,7 @@ from usagebook.functions.joins import broadcast_if_small
 from usagebook.operators import meters, quality
 from usagebook.plans.recording import RECORDED_COLUMNS, record_snapshots
 from usagebook.sources import schemas
-from usagebook.sources.store import StoredTables
+from usagebook.sources.store import StoredTables, compact_store
 from usagebook.sources.tables import new_run_dir
 from usagebook.streaming.listings import BatchCommitLog, split_listing, unified_stream
 
@@ -94,7 +94,32 @@ def stream_app_memory_usage(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- recording
 
 
-def recording_handler(log: BatchCommitLog, base_folders: list[str]):
+def _recording_store(spark: SparkSession, log: BatchCommitLog, base_folders: list[str],
+                     compact_every: int) -> StoredTables:
+    """Stored state for the next batch: the newest compaction (if any) plus the batches after it.
+
+    Every ``compact_every`` committed batches the state is compacted into one
+    folder, so the number of folders read stays bounded however long the
+    stream runs. A compaction is committed by its marker like a batch.
+    """
+    runs = log.attempt_dirs()
+    compactions = BatchCommitLog(spark, os.path.join(log.state_dir, "compactions")).attempt_dirs()
+    base, done = list(base_folders), -1
+    if compactions:
+        done, folder = compactions[-1]
+        base = [folder]
+    pending = [d for bid, d in runs if bid > done]
+    store = StoredTables(spark, base + pending)
+    if compact_every and len(pending) >= compact_every:
+        clog = BatchCommitLog(spark, os.path.join(log.state_dir, "compactions"))
+        last = max(bid for bid, _ in runs)
+        folder = clog.new_attempt(last)
+        store = compact_store(store, folder)
+        clog.commit(last, folder)
+    return store
+
+
+def recording_handler(log: BatchCommitLog, base_folders: list[str], compact_every: int = 24):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
@@ -102,7 +127,7 @@ def recording_handler(log: BatchCommitLog, base_folders: list[str]):
         attempt = log.new_attempt(batch_id)
         batch.write.parquet(os.path.join(attempt, f"{STAGED}.parquet"))
         rows = spark.read.schema(_staged_schema()).parquet(os.path.join(attempt, f"{STAGED}.parquet"))
-        store = StoredTables(spark, base_folders + [d for _, d in log.attempt_dirs()])
+        store = _recording_store(spark, log, base_folders, compact_every)
         recorded = record_snapshots(store, split_listing(rows, "app"), split_listing(rows, "process"),
                                     split_listing(rows, "service_instance"), attempt)
         recorded.write.parquet(os.path.join(attempt, f"{RESULT}.parquet"))
@@ -111,10 +136,10 @@ def recording_handler(log: BatchCommitLog, base_folders: list[str]):
 
 
 def run_recording_stream(spark: SparkSession, landing: str, stored_folders: list[str], state_dir: str,
-                         trigger: dict | None = None) -> DataFrame:
+                         trigger: dict | None = None, compact_every: int = 24) -> DataFrame:
     """Run (or resume) recording over the landing folder; returns every recorded observation so far."""
     log = BatchCommitLog(spark, state_dir)
-    _run(unified_stream(spark, landing), recording_handler(log, stored_folders),
+    _run(unified_stream(spark, landing), recording_handler(log, stored_folders, compact_every),
          os.path.join(state_dir, "checkpoint"), trigger)
     res = log.read(RESULT)
     if res is None:

@@ -104,18 +104,20 @@ class BatchCommitLog:
                 for bid, a in sorted(self.committed().items())]
 
     def read(self, table: str, schema=None) -> DataFrame | None:
-        """Union of ``table`` over all committed attempts, with a ``batch_id`` column."""
-        parts = []
-        for bid, d in self.attempt_dirs():
-            path = os.path.join(d, f"{table}.parquet")
-            fs, p = _fs(self.spark, path)
-            if not fs.exists(p):
-                continue
-            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-            parts.append(reader.parquet(path).withColumn("batch_id", F.lit(bid).cast("long")))
-        if not parts:
+        """``table`` over all committed attempts in one scan, with a ``batch_id`` column.
+
+        Files of uncommitted attempts are dropped by a semi join on the
+        (batch, attempt) pairs of the commit log, which has one row per batch.
+        """
+        committed = self.committed()
+        pattern = os.path.join(self.state_dir, "batches", "batch=*", "attempt=*", f"{table}.parquet")
+        fs, p = _fs(self.spark, pattern)
+        if not committed or not fs.globStatus(p):
             return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        df = reader.parquet(pattern)
+        path = F.col("_metadata.file_path")
+        df = df.withColumn("batch_id", F.regexp_extract(path, r"batch=(\d+)/", 1).cast("long")).withColumn(
+            "attempt", F.regexp_extract(path, r"attempt=([0-9a-f]+)/", 1))
+        ok = self.spark.createDataFrame(sorted(committed.items()), "batch_id long, attempt string")
+        return df.join(F.broadcast(ok), ["batch_id", "attempt"], "left_semi").drop("attempt")
