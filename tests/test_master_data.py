@@ -26,13 +26,24 @@ def test_audit_finds_each_planted_violation(spark):
         cf_org=[(ORG, "o", CUST), (ORG, "o2", CUST), ("not-a-uuid", "x", "missing-customer")],
         billing_customer=[(CUST, 1, "c", None, "bad..path", None)],
         usage_reading=[(1, ts, True), (2, ts.replace(minute=30), True)],
-        usage_measurement=[(1, "cfapps", "r1", 5, None, None, None), (9, " ", "", 1, None, None, None)],
+        usage_measurement=[(1, "cfapps", "r1", 5, None, None, None), (9, " ", "", 1, None, None, None),
+                           (1, "cfapps", "r1", None, None, None, None), (None, "cfapps", "r1", 2, None, None, None)],
         usage_resource=[("cfapps", "r1", "", ORG)],
         resource_node=[(CUST, "r1", "s" * 300, "apps.usage"), ("other", "r1", "s", "apps.usage")],
         ledger_account=[(1, 201, CUST), (2, 999, CUST)],
         ledger_txn=[(1, ts, "d", "bogus", CUST, [(1, 1, 5), (3, -1, 4)])],
     )
-    found = {(r.table, r.rule) for r in audit.integrity_audit(t).collect()}
+    rows = audit.integrity_audit(t).collect()
+    found = {(r.table, r.rule) for r in rows}
+    facts = sorted((r.rule, r.key) for r in rows if r.table == "usage_measurement")
+    assert facts == [
+        ("blank_meter", '{"meter":" "}'),
+        ("blank_resource", '{"meter":" ","resource_natural_id":""}'),
+        ("null_reading_id", '{"meter":"cfapps","resource_natural_id":"r1"}'),
+        ("null_value", '{"reading_id":1,"meter":"cfapps","resource_natural_id":"r1"}'),
+        ("unknown_reading", '{"id":9}'),
+        ("unknown_resource", '{"meter":" ","natural_id":""}'),
+    ]
     expected = {
         ("cf_org", "duplicate_key"), ("cf_org", "bad_uuid"), ("cf_org", "unknown_customer"),
         ("billing_customer", "bad_path"), ("usage_reading", "two_readings_in_hour"),

@@ -43,6 +43,65 @@ def _missing(child: DataFrame, parent: DataFrame, table: str, rule: str, on: lis
     return _report(keys.join(pk, [p for _, p in on], "left_anti"), table, rule, [p for _, p in on])
 
 
+def _fact_keys(facts: DataFrame) -> DataFrame:
+    """The distinct reading ids and the distinct (meter, resource) pairs of the facts, in one scan.
+
+    Each row contributes one tagged key of each kind; the distinct is a partial
+    aggregate, so a partition's millions of rows shrink to its few thousand
+    keys before the shuffle.
+    """
+    kinds = F.array(
+        F.struct(F.lit("reading").alias("dim"), F.col("reading_id"),
+                 F.lit(None).cast("string").alias("meter"), F.lit(None).cast("string").alias("resource_natural_id")),
+        F.struct(F.lit("resource").alias("dim"), F.lit(None).cast("long").alias("reading_id"),
+                 F.col("meter"), F.col("resource_natural_id")),
+    )
+    return facts.select(F.inline(kinds)).distinct()
+
+
+def _fact_references(facts: DataFrame, readings: DataFrame, resources: DataFrame) -> DataFrame:
+    """Unknown readings and resources, blank meters and blank resource ids of the facts.
+
+    The distinct fact keys are joined once to the readings and once to the
+    resources, and one projection emits every rule a key breaks, so the facts
+    are read a single time for all four rules.
+    """
+    known_readings = readings.select(F.col("id").alias("reading_id"), F.lit(True).alias("known_reading")).distinct()
+    known_resources = resources.select("meter", F.col("natural_id").alias("resource_natural_id"),
+                                       F.lit(True).alias("known_resource")).distinct()
+    keys = (_fact_keys(facts).join(known_readings, "reading_id", "left")
+            .join(known_resources, ["meter", "resource_natural_id"], "left"))
+    is_reading, is_resource = F.col("dim") == "reading", F.col("dim") == "resource"
+    meter, resource = F.col("meter"), F.col("resource_natural_id")
+
+    def rule(name, when, *key):
+        return F.when(when, F.struct(F.lit(name).alias("rule"), F.to_json(F.struct(*key)).alias("key")))
+
+    rules = F.array(
+        rule("unknown_reading", is_reading & F.col("reading_id").isNotNull() & F.col("known_reading").isNull(),
+             F.col("reading_id").alias("id")),
+        rule("unknown_resource", is_resource & meter.isNotNull() & resource.isNotNull()
+             & F.col("known_resource").isNull(), meter, resource.alias("natural_id")),
+        rule("blank_meter", is_resource & (F.length(F.trim(meter)) == 0), meter),
+        rule("blank_resource", is_resource & (resource == ""), meter, resource),
+    )
+    hits = keys.select(F.inline(F.filter(rules, lambda r: r.isNotNull()))).distinct()
+    return hits.select(F.lit("usage_measurement").alias("table"), "rule", "key")
+
+
+def _fact_nulls(facts: DataFrame) -> DataFrame:
+    """Fact keys with a null key column or value, one row per (rule, key), in one filtered scan."""
+    cols = ["reading_id", "meter", "resource_natural_id", "value"]
+    key = ["reading_id", "meter", "resource_natural_id"]
+    any_null = F.lit(False)
+    for c in cols:
+        any_null = any_null | F.col(c).isNull()
+    rules = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in cols]), lambda r: r.isNotNull())
+    hits = facts.filter(any_null).select(*key, F.explode(rules).alias("rule")).distinct()
+    return hits.select(F.lit("usage_measurement").alias("table"), "rule",
+                       F.to_json(F.struct(*[F.col(k) for k in key])).alias("key"))
+
+
 def integrity_audit(t) -> DataFrame:
     """Every rule violation in the stored tables of ``t`` (an object with one attribute per table)."""
     orgs, customers, prices = t.cf_org, t.billing_customer, t.price_list
@@ -62,8 +121,7 @@ def integrity_audit(t) -> DataFrame:
         _duplicates(accounts, "ledger_account", ["id"]),
         _duplicates(txns, "ledger_txn", ["id"]),
         _duplicates(entries, "ledger_entry", ["transaction_id", "account_id"]),
-        *_nulls(facts.select("reading_id", "meter", "resource_natural_id", "value").distinct(), "usage_measurement",
-                ["reading_id", "meter", "resource_natural_id", "value"], ["reading_id", "meter", "resource_natural_id"]),
+        _fact_nulls(facts),
         *_nulls(readings, "usage_reading", ["created_at", "periodic"], ["id"]),
         *_nulls(resources, "usage_resource", ["kind_natural_id", "cf_org_id"], ["meter", "natural_id"]),
         *_nulls(customers, "billing_customer", ["old_id", "name"], ["id"]),
@@ -72,9 +130,7 @@ def integrity_audit(t) -> DataFrame:
         *_nulls(entries, "ledger_entry", ["direction"], ["transaction_id", "account_id"]),
         _missing(orgs, customers, "cf_org", "unknown_customer", [("customer_id", "id")]),
         _missing(resources, orgs, "usage_resource", "unknown_org", [("cf_org_id", "id")]),
-        _missing(facts, readings, "usage_measurement", "unknown_reading", [("reading_id", "id")]),
-        _missing(facts, resources, "usage_measurement", "unknown_resource",
-                 [("meter", "meter"), ("resource_natural_id", "natural_id")]),
+        _fact_references(facts, readings, resources),
         _missing(nodes.filter(F.col("customer_id") != paths.UNASSIGNED_CUSTOMER), customers, "resource_node",
                  "unknown_customer", [("customer_id", "id")]),
         _missing(accounts, customers, "ledger_account", "unknown_customer", [("customer_id", "id")]),
@@ -85,10 +141,6 @@ def integrity_audit(t) -> DataFrame:
         _report(entries.filter(~F.col("direction").isin(-1, 1)), "ledger_entry", "bad_direction",
                 ["transaction_id", "account_id"]),
         _report(ledger.unbalanced_transactions(txns), "ledger_txn", "unbalanced", ["id"]),
-        _report(facts.select("meter").distinct().filter(F.length(F.trim("meter")) == 0), "usage_measurement",
-                "blank_meter", ["meter"]),
-        _report(facts.select("meter", "resource_natural_id").distinct().filter(F.col("resource_natural_id") == ""),
-                "usage_measurement", "blank_resource", ["meter", "resource_natural_id"]),
         _report(orgs.filter(~F.col("id").rlike(UUID_PATTERN)), "cf_org", "bad_uuid", ["id"]),
         _report(nodes.filter(F.length("slug") > MAX_SLUG), "resource_node", "slug_too_long",
                 ["customer_id", "resource_natural_id"]),
