@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from usagebook.functions import money, paths, periods
 from usagebook.functions.joins import broadcast_if_small
+from usagebook.sources.tables import checkpointed
 
 REPORT_KEYS = ("customer_id", "period", "l1", "l2", "l3", "l4")
 
@@ -150,8 +151,10 @@ def usage_tree(rollup: DataFrame) -> DataFrame:
     One row per (customer, period) with the tree as nested arrays of structs;
     leaves are typed ``app`` or ``service`` by their slug prefix. Children are
     nested by key, not by row order, and each level is sorted by name.
+    The rollup (one row per resource and level, far fewer than the facts) is
+    computed once and checkpointed, since all five levels read it.
     """
-    base = rollup.filter(F.col("period").isNotNull())
+    base = checkpointed(rollup.filter(F.col("period").isNotNull()))
     leaf = (
         base.filter(F.col("l4").isNotNull())
         .groupBy("customer_id", "period", "l1", "l2", "l3")

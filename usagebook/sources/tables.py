@@ -70,6 +70,18 @@ def shared_work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared work folder, with its lineage cut.
+
+    For a small intermediate result that several branches of one plan read:
+    they then read the saved files instead of recomputing it from the facts.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_work_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared work folder for one run's outputs."""
     return os.path.join(shared_work_dir(spark), "usagebook", f"{label}-{uuid.uuid4().hex}")
