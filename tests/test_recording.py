@@ -52,3 +52,35 @@ def test_unfinished_run_stays_hidden(spark, root):
     # A run that wrote facts but died before writing its readings.
     write_table(store.usage_measurement.limit(5), run, "usage_measurement")
     assert store.with_run(run).usage_measurement.count() == store.usage_measurement.count()
+
+
+def test_later_losing_snapshot_keeps_winner_nodes(spark, root):
+    """A second snapshot in an already claimed hour changes no node.
+
+    Nodes are built from the winning snapshots' rows only, so listing the same
+    apps and instances again a second later (and arriving later) adds nothing.
+    """
+    from pyspark.sql import functions as F
+
+    folder = f"{root}/sf0.001"
+    t = Tables(spark, folder)
+    store = StoredTables(spark, [folder])
+    run_a = new_run_dir(spark, "test-nodes")
+    recording.record_snapshots(store, t.app_snap, t.process_snap, t.service_instance_snap, run_a)
+    last = spark.read.parquet(f"{run_a}/usage_reading.parquet").agg(F.max("created_at")).first()[0]
+    assert last is not None and last.minute * 60 + last.second < 3599
+
+    def with_copy(df):
+        later = df.filter(F.col("snapshot_ts") == F.lit(last)).withColumns({
+            "snapshot_ts": F.col("snapshot_ts") + F.expr("INTERVAL 1 SECOND"),
+            "received_at": F.col("received_at") + F.expr("INTERVAL 1 SECOND")})
+        return df.unionByName(later)
+
+    run_b = new_run_dir(spark, "test-nodes")
+    recording.record_snapshots(store, with_copy(t.app_snap), with_copy(t.process_snap),
+                               with_copy(t.service_instance_snap), run_b)
+    nodes_a = spark_rows(spark.read.parquet(f"{run_a}/resource_node.parquet"))
+    nodes_b = spark_rows(spark.read.parquet(f"{run_b}/resource_node.parquet"))
+    assert sorted(nodes_a, key=repr) == sorted(nodes_b, key=repr)
+    readings_b = spark.read.parquet(f"{run_b}/usage_reading.parquet")
+    assert readings_b.filter(F.col("created_at") > F.lit(last)).count() == 0

@@ -21,7 +21,7 @@ from usagebook.functions.joins import broadcast_if_small
 from usagebook.operators import meters, recording
 from usagebook.sources import inventory
 from usagebook.sources.store import StoredTables, read_written, with_reading_day, write_table
-from usagebook.sources.tables import Tables, new_run_dir
+from usagebook.sources.tables import Tables, checkpointed, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,22 @@ def _measurement_rows(obs: DataFrame) -> DataFrame:
     )).drop("reading_created_at")
 
 
+def _winning_rows(listings: list[DataFrame], winners: DataFrame) -> list[DataFrame]:
+    """Each listing narrowed to the winning snapshots.
+
+    The winners' time range is applied first as a plain range filter, which
+    reaches the Parquet scan and skips files and row groups of other hours
+    (all of them on a re-run that finds every hour taken); the semi join then
+    keeps exactly the winning snapshots.
+    """
+    lo, hi = winners.agg(F.unix_micros(F.min("snapshot_ts")), F.unix_micros(F.max("snapshot_ts"))).first()
+    if lo is None:
+        return [df.filter(F.lit(False)) for df in listings]
+    in_range = F.col("snapshot_ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
+    keep = broadcast_if_small(winners)
+    return [df.filter(in_range).join(keep, "snapshot_ts", "left_semi") for df in listings]
+
+
 def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame, instances: DataFrame,
                      out_folder: str, claim_listings: str = "all") -> DataFrame:
     """Record the winning snapshot of every free hour into ``out_folder``.
@@ -49,18 +65,21 @@ def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame,
     ``"apps"``. Returns the recorded observations with their reading time.
     """
     spark = store.spark
-    details = [meters.app_usage_detail(apps, processes), meters.service_usage_detail(instances)]
-    screened = recording.observation_screen(meters.reading_union(details, store.cf_org))
-
     if claim_listings == "apps":
         candidates = apps.select("snapshot_ts", "received_at")
     else:
         candidates = inventory.snapshot_arrivals(apps, processes, instances)
     claims = recording.hourly_reading_dedup(candidates, store.usage_reading)
-    winners = broadcast_if_small(claims.filter("accepted").select("snapshot_ts"))
+    # One row per claimed hour: computed once, read by every later step.
+    winners = checkpointed(claims.filter("accepted").select("snapshot_ts"))
+    apps, processes, instances = _winning_rows([apps, processes, instances], winners)
+
+    # Meters and nodes both read only the winning snapshots' listing rows.
+    details = [meters.app_usage_detail(apps, processes), meters.service_usage_detail(instances)]
+    screened = recording.observation_screen(meters.reading_union(details, store.cf_org))
 
     # Materialise the hour's screened batch once: every later step reads it.
-    write_table(screened.join(winners, "snapshot_ts", "left_semi"), out_folder, "screened_batch")
+    write_table(screened, out_folder, "screened_batch")
     batch = read_written(spark, out_folder, "screened_batch")
 
     write_table(batch.filter(~F.col("accepted")), out_folder, "quarantine")
@@ -74,8 +93,7 @@ def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame,
     write_table(recording.discover_orgs(acc, store.cf_org), out_folder, "cf_org")
     write_table(recording.discover_kinds(acc, store.usage_resource), out_folder, "resource_kind")
     write_table(recording.discover_resources(acc, store.usage_resource), out_folder, "usage_resource")
-    built = meters.build_nodes_detail(apps, processes, instances, store.cf_org).join(
-        winners, "snapshot_ts", "left_semi")
+    built = meters.build_nodes_detail(apps, processes, instances, store.cf_org)
     write_table(recording.upsert_nodes(store.resource_node, built), out_folder, "resource_node",
                 replaces=True)
 
