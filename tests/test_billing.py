@@ -11,3 +11,49 @@ JOBS = ["price_measurements", "effective_price_ranges", "unpriced_kinds", "unbal
 @pytest.mark.parametrize("job", JOBS)
 def test_matches_reference_sql(spark, folder, job):
     assert_same_rows(getattr(billing, job)(spark, folder), reference_sql(job), folder)
+
+
+def test_close_refuses_customers_without_accounts(spark, root):
+    """With every ledger account gone, the close stops before appending any transaction."""
+    import os
+
+    from usagebook.sources import schemas
+    from usagebook.sources.store import StoredTables, write_table
+    from usagebook.sources.tables import new_run_dir
+
+    folder = os.path.join(root, "sf0.001")
+    run = new_run_dir(spark, "test-no-accounts")
+    write_table(spark.createDataFrame([], schemas.TABLES["ledger_account"]), run, "ledger_account", replaces=True)
+    store = StoredTables(spark, [folder]).with_run(run)
+    assert store.ledger_account.count() == 0
+    out = new_run_dir(spark, "test-close")
+    with pytest.raises(billing.UnbalancedLedger):
+        billing.close_month_run(store, billing.PRICING_AS_OF, out)
+    assert not os.path.exists(os.path.join(out, "ledger_txn.parquet"))
+
+
+def test_close_posts_each_total_once(spark, root):
+    """The close posts one balanced usage_post per customer total; closing again posts nothing."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from usagebook.operators import ledger
+    from usagebook.sources.store import StoredTables
+    from usagebook.sources.tables import new_run_dir
+
+    folder = os.path.join(root, "sf0.001")
+    store = StoredTables(spark, [folder])
+    out = new_run_dir(spark, "test-close")
+    posted = billing.close_month_run(store, billing.PRICING_AS_OF, out)
+    assert posted.count() > 0
+    assert ledger.unbalanced_transactions(posted).count() == 0
+    assert posted.filter(F.col("type") != "usage_post").count() == 0
+    want = ledger.usage_postings(billing.customer_period_totals(spark, folder), store.ledger_txn,
+                                 billing.PRICING_AS_OF)
+    got = posted.select("customer_id", F.aggregate(
+        F.filter("entries", lambda e: e["direction"] == 1), F.lit(0).cast("long"),
+        lambda acc, e: acc + e["amount_microcredits"]).alias("amount"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("customer_id", "amount").collect()))
+    again = billing.close_month_run(store.with_run(out), billing.PRICING_AS_OF, new_run_dir(spark, "test-close"))
+    assert again.count() == 0

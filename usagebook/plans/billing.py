@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from usagebook.functions import periods
@@ -25,9 +25,12 @@ def price_period(spark: SparkSession, store, as_of, out_folder: str) -> tuple[Da
     """
     priced = pricing.price_measurements(store.usage_measurement, store.usage_reading, store.usage_resource,
                                         store.price_list, as_of)
+    # The count is observed while the rows are written, not by another pass.
+    seen = Observation("pricing")
+    priced = priced.observe(seen, F.count(F.when(F.col("newly_priced"), 1)).alias("newly"))
     write_table(with_reading_day(priced), out_folder, "priced_measurement", partition_by="reading_day")
     written = read_written(spark, out_folder, "priced_measurement")
-    newly = written.filter("newly_priced").count()
+    newly = seen.get["newly"]
     log.info("pricing: %d measurements newly priced for the period before %s", newly, as_of)
     return written, newly
 
@@ -83,12 +86,18 @@ def close_month_run(store: StoredTables, as_of, out_folder: str, zone: str = per
     postings = ledger.usage_postings(totals, store.ledger_txn, as_of, zone)
     max_id = store.ledger_txn.agg(F.max("id")).first()[0] or 0
     txns = ledger.usage_transactions(postings, store.ledger_account, max_id + 1)
+    # Both gates are row checks (a transaction holds its entries), observed
+    # while the pending transactions are staged.
+    gates = Observation("posting")
+    imbalance = ledger.signed_sum(F.coalesce(F.col("entries"), F.array()))
+    txns = txns.observe(gates, F.count(F.when(F.col("entries").isNull(), 1)).alias("without_accounts"),
+                        F.count(F.when(imbalance != 0, 1)).alias("unbalanced"))
     write_table(txns, out_folder, "pending_txn")
-    pending = read_written(spark, out_folder, "pending_txn")
-    if not pending.filter(F.col("entries").isNull()).isEmpty():
+    if gates.get["without_accounts"]:
         raise UnbalancedLedger("a customer with usage has no credit_pool or credits_used account")
-    if not ledger.unbalanced_transactions(pending).isEmpty():
+    if gates.get["unbalanced"]:
         raise UnbalancedLedger("a new transaction does not balance")
+    pending = read_written(spark, out_folder, "pending_txn")
     write_table(pending, out_folder, "ledger_txn")
     return pending
 
