@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from usagebook.llm import byte_pairs, packing, token_counts
+from usagebook.llm import (byte_pairs, embedding_duplicates, language_id, licences, line_dedup, near_duplicates,
+                           nearest_vectors, packing, token_counts, toxicity)
 from usagebook.llm.tables import read
 
 
@@ -33,3 +35,38 @@ def encoding_round_trip(spark: SparkSession, folder: str, tokenizers: str | None
     """Digests of each document's token ids and of the bytes they decode to."""
     return byte_pairs.round_trip_digests(read(spark, folder, "documents"),
                                          tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding with its number of close ones (cosine 0.9 or more) and their group."""
+    return embedding_duplicates.link_embeddings(read(spark, folder, "embeddings"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its group of near duplicates (five-word shingles, similarity 0.8 or more)."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+
+
+def licence_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts and notices in the documents."""
+    return licences.scan_licences(read(spark, folder, "documents"), licences.known_licences(spark))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the labels."""
+    return toxicity.score_documents(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from those of other documents."""
+    return language_id.identify_languages(read(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products with other rows for every fiftieth embedding."""
+    return nearest_vectors.search(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without passages of 50 words or more that an earlier one has."""
+    return line_dedup.remove_repeated_passages(read(spark, folder, "documents")).select("doc_id", "text", "removed_lines")
