@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagebook.llm.tables import held_out
+from usagebook.llm.tables import drawn, held_out
 from usagebook.llm.toxicity import parts
 
 WINDOW = 256
@@ -130,11 +130,10 @@ def learn(docs: DataFrame, sample: int = 4_000, characters: int = 600) -> Networ
     The passage starts anywhere in the document. Held-out documents and rows with a null text or
     language teach nothing; without any labelled row there is no network.
     """
-    h = F.xxhash64("text", "doc_id")
-    start = F.pmod(h, F.greatest(F.length("text") - characters, F.lit(1))) + 1
-    known = (docs.where(~held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull())
-             .select("text", "lang", h.alias("h"), start.cast("int").alias("start")).orderBy("h").limit(sample)
-             .select(F.col("text").substr(F.col("start"), F.lit(characters)).alias("text"), "lang").toPandas())
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - characters, F.lit(1))) + 1
+    labelled = docs.select("doc_id", "text", "lang").where(~held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull())
+    known = drawn(labelled, sample, "doc_id").select(
+        F.col("text").substr(start.cast("int"), F.lit(characters)).alias("text"), "lang").toPandas()
     return train(known["text"].tolist(), known["lang"].tolist()) if len(known) else None
 
 

@@ -52,6 +52,17 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
+def drawn(df: DataFrame, rows: int, key: str) -> DataFrame:
+    """At most ``rows`` rows, spread evenly over the table by a hash of their ``key``.
+
+    Tasks pass on little more than the rows that are wanted, however many tasks there are.
+    """
+    total, scale = df.count(), 1 << 40
+    h = F.xxhash64(key)
+    some = df if total <= rows else df.where(F.pmod(h, F.lit(scale)) < int(scale * min(1, 1.2 * rows / total)) + 1)
+    return some.orderBy(h, key).limit(rows)
+
+
 def held_out(id_column: str = "doc_id"):
     """True for the fifth of all rows that no classifier learns from."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))

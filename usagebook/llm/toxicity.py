@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagebook.llm.tables import held_out
+from usagebook.llm.tables import drawn, held_out
 from usagebook.llm.words import joined_keys, mixed, words_of
 
 BITS = 22
@@ -83,10 +83,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> Model:
 
     Documents whose ids are held out for testing, and rows with a null text or label, teach nothing.
     """
-    drawn = (labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-             .orderBy(F.xxhash64("doc_id"), "toxic").limit(sample))
+    taught = drawn(labels.select("doc_id", "toxic").where(~held_out() & F.col("toxic").isNotNull()), sample, "doc_id")
     # The sample has a fixed number of rows, so it may go to every task.
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(taught), "doc_id").select("text", "toxic")
     known = rows.toPandas().sort_values(["toxic", "text"])
     return train(known["text"].tolist(), known["toxic"].tolist())
 

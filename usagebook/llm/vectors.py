@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagebook.llm.tables import drawn
+
 MOST_CELLS = 1024
 
 
@@ -28,8 +30,7 @@ def matrix(column: pd.Series) -> np.ndarray:
 def pivots(vectors: DataFrame, rows: int, per_cell: int) -> np.ndarray:
     """Some vectors to group the others around: one for each ``per_cell`` rows, at most ``MOST_CELLS``."""
     n = min(MOST_CELLS, max(1, -(-rows // per_cell)))
-    drawn = vectors.select("embedding", "vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(n).toPandas()
-    return matrix(drawn["embedding"])
+    return matrix(drawn(vectors.select("vec_id", "embedding"), n, "vec_id").toPandas()["embedding"])
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

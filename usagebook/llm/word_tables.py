@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagebook.llm.pretokens import Split, hash_spans, special_mark, split_texts
+from usagebook.llm.tables import drawn
 
 # Common pre-tokens are taken from this many documents and characters of each. The bound decides only
 # which words take the short way: every other word of the corpus goes through the shuffle.
@@ -61,10 +62,9 @@ def specials(encoding: tiktoken.Encoding) -> tuple[str, ...]:
 
 def common_words(docs: DataFrame, encoding: tiktoken.Encoding, text: str = "text") -> WordTable:
     """The pre-tokens of a bounded, evenly spread sample of documents, with their ids."""
-    some = (docs.select(F.substring(text, 1, SAMPLED_CHARACTERS).alias("t"), F.xxhash64(text).alias("h"))
-            .where("t is not null").orderBy("h").limit(SAMPLED_DOCUMENTS))
+    some = drawn(docs, SAMPLED_DOCUMENTS, "doc_id").select(F.substring(text, 1, SAMPLED_CHARACTERS).alias("t"))
     counts: Counter[str] = Counter()
-    rows = [r.t for r in some.select("t").collect()]
+    rows = [r.t or "" for r in some.collect()]
     for i in range(0, len(rows), 200):
         s = split_texts(rows[i:i + 200])
         counts.update(s.joined[a:b] for a, b in zip(s.start.tolist(), s.end.tolist()))
