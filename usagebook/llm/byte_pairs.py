@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagebook.llm.pretokens import load_encoding, split_texts
-from usagebook.llm.tables import text_slices, texts_of
-from usagebook.llm.word_tables import WordTable, common_words, join_ids, unknown_words
+from usagebook.llm.tables import larger, text_slices, texts_of
+from usagebook.llm.word_tables import WordTable, common_words, join_ids, keys_of, unknown_words
+
+
+# Words that are encoded before their ids are sent back, so that a block gets few, larger answers.
+WORDS_AT_ONCE = 200_000
 
 
 def _number(batch: pa.RecordBatch) -> int:
@@ -34,7 +38,7 @@ def _packed(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema) as stream:
         stream.write_batch(batch)
-    return zstandard.compress(sink.getvalue(), 3)
+    return zstandard.compress(sink.getvalue(), 6)
 
 
 def _unpacked(data: bytes) -> pa.RecordBatch:
@@ -68,14 +72,22 @@ def encode_documents(docs: DataFrame, ranks: str,
 
     def encode_once(batches):
         encode, seen = load_encoding(ranks).encode_ordinary, {}
-        for batch in batches:
+        for batch in larger(batches, WORDS_AT_ONCE):
+            answers = []
             words = batch.column("word").to_pylist()
             for w in words:
                 if w not in seen:
-                    seen[w] = np.array(encode(w), np.uint32).tobytes()
+                    seen[w] = np.array(encode(w), np.uint32)
+            block, keys = batch.column("block").to_numpy(), keys_of(words)
+            order = np.argsort(block, kind="stable")
+            # One row for each block: the keys of its words, how many ids they have, and the ids.
+            for part in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []:
+                ids = [seen[words[i]] for i in part.tolist()]
+                answers.append((int(block[part[0]]), keys[part].tobytes(), np.array([len(x) for x in ids], np.uint32).tobytes(),
+                                np.concatenate(ids).tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("word"), pa.array([seen[w] for w in words], pa.binary())],
-                ["block", "word", "ids"])
+                [pa.array(c, t) for c, t in zip(zip(*answers), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+                ["block", "keys", "sizes", "ids"])
 
     def plain(batch, ids):
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([x.tolist() for x in ids], pa.list_(pa.int32()))],
@@ -83,22 +95,23 @@ def encode_documents(docs: DataFrame, ranks: str,
 
     def assemble(batches):
         for batch in batches:
-            for data, words, ids in zip(*(batch.column(c).to_pylist() for c in ("rows", "words", "ids"))):
+            for data, answers in zip(batch.column("rows").to_pylist(), batch.column("answers").to_pylist()):
                 block = _unpacked(data)
                 texts = texts_of(block)
                 s = split_texts(texts)
-                rest = WordTable(words or [], [np.frombuffer(x, np.uint32) for x in ids or []])
+                keys, sizes, ids = (b"".join(a[c] for a in answers or []) for c in ("keys", "sizes", "ids"))
+                rest = WordTable(np.frombuffer(keys, np.uint64), np.frombuffer(sizes, np.uint32).astype(np.int64),
+                                 np.frombuffer(ids, np.uint32))
                 flat, sizes = join_ids(s, common.value.find(s.key), common.value, rest)
                 ends = np.cumsum(np.bincount(s.text, weights=sizes, minlength=len(texts)).astype(np.int64))
                 yield (result or plain)(block, np.split(flat, ends[:-1]))
 
     encoded = (rows.mapInArrow(rare_words, "block long, word string").repartition("word")
-               .mapInArrow(encode_once, "block long, word string, ids binary"))
+               .mapInArrow(encode_once, "block long, keys binary, sizes binary, ids binary"))
     # A block is about a megabyte of text, which bounds its list of words.
-    answers = encoded.groupBy("block").agg(F.collect_list(F.struct("word", "ids")).alias("a")).select(
-        "block", F.col("a.word").alias("words"), F.col("a.ids").alias("ids"))
+    answers = encoded.groupBy("block").agg(F.collect_list(F.struct("keys", "sizes", "ids")).alias("answers"))
     return (rows.mapInArrow(blocks, "block long, rows binary").join(answers, "block", "left")
-            .select("rows", "words", "ids").mapInArrow(assemble, schema or f"doc_id {kind}, ids array<int>"))
+            .select("rows", "answers").mapInArrow(assemble, schema or f"doc_id {kind}, ids array<int>"))
 
 
 def token_bytes(ranks: str) -> list[bytes]:

@@ -100,7 +100,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_token: int
             s = split_texts(texts, marks)
             row = common.value.find(s.key)
             words = unknown_words(s, row)[1]
-            flat, sizes = join_ids(s, row, common.value, WordTable(words, encode_words(words, encoding)))
+            flat, sizes = join_ids(s, row, common.value, WordTable.of(words, encode_words(words, encoding)))
             ends = np.cumsum(np.bincount(s.text, weights=sizes, minlength=len(texts)).astype(np.int64))
             out = []
             for i, ids in enumerate(np.split(flat, ends[:-1])):

@@ -15,26 +15,34 @@ from usagebook.llm.tables import drawn
 
 # Common pre-tokens are taken from this many documents and characters of each. The bound decides only
 # which words take the short way: every other word of the corpus goes through the shuffle.
-SAMPLED_DOCUMENTS = 6_000
+SAMPLED_DOCUMENTS = 10_000
 SAMPLED_CHARACTERS = 5_000
 _SLOT_BITS = 21
 
 
+def keys_of(words: list[str]) -> np.ndarray:
+    """The 64-bit key of each pre-token, as in a ``Split``."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(lengths)
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return hash_spans(codes, ends - lengths, ends)
+
+
 class WordTable:
     """Token ids of a set of pre-tokens, found by the pre-tokens' 64-bit keys."""
 
-    def __init__(self, words: list[str], ids: list[list[int]]):
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
-        ends = np.cumsum(lengths)
-        keys = hash_spans(codes, ends - lengths, ends)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.ids = np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
+    def __init__(self, keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray):
         order = np.argsort(keys)
+        self.ids = ids
         self.keys, self.sizes, self.begins = keys[order], sizes[order], (np.cumsum(sizes) - sizes)[order]
-        self.slots = np.full(1 << _SLOT_BITS, -1, np.int32) if len(words) > 10_000 else None
+        self.slots = np.full(1 << _SLOT_BITS, -1, np.int32) if len(keys) > 10_000 else None
         if self.slots is not None:
-            self.slots[self.keys >> np.uint64(64 - _SLOT_BITS)] = np.arange(len(words))
+            self.slots[self.keys >> np.uint64(64 - _SLOT_BITS)] = np.arange(len(keys))
+
+    @classmethod
+    def of(cls, words: list[str], ids: list[list[int]]) -> WordTable:
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return cls(keys_of(words), sizes, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum())))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The row of each key, -1 where it is unknown."""
@@ -71,7 +79,7 @@ def common_words(docs: DataFrame, encoding: tiktoken.Encoding, text: str = "text
     words = list(counts)
     marks = specials(encoding)
     ids = encode_words(words, encoding) + [[encoding.encode_single_token(s)] for s in marks]
-    return WordTable(words + [special_mark(i) for i in range(len(marks))], ids)
+    return WordTable.of(words + [special_mark(i) for i in range(len(marks))], ids)
 
 
 def unknown_words(split: Split, row: np.ndarray) -> tuple[np.ndarray, list[str]]:
