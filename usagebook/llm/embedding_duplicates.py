@@ -18,7 +18,7 @@ from usagebook.llm.tables import written
 from usagebook.llm.vectors import matrix, nearest, pivots, usable
 
 BLOCK = 4096
-RADII = (1.0, 0.5, 0.25, 0.125)
+RADII = (0.5, 0.25, 0.125)
 SAFE = 1e-7  # more than rounding can shift a distance
 
 
@@ -127,15 +127,17 @@ def count_links(points: np.ndarray, copies: np.ndarray, paths: np.ndarray, secon
     top = levels[0]
     other = second[top.centre]
     left, right = (np.flatnonzero(~other), np.flatnonzero(other)) if other.any() else (np.arange(len(other)),) * 2
+    # A first look at all pairs of top nodes in single precision, with room for its rounding.
+    rough = points[top.centre].astype(np.float32)
+    widest = top.radius[right].max(initial=0)
     for k in range(0, len(left), 1024):
         part = left[k:k + 1024]
-        squares = np.maximum(2 - 2 * (points[top.centre[part]] @ points[top.centre[right]].T), 0)
-        limit = top.radius[part][:, None] + top.radius[right][None] + reach + SAFE
-        near = squares <= limit * limit
+        limit = np.minimum(top.radius[part] + widest + reach, 2)
+        i, j = np.nonzero(rough[part] @ rough[right].T >= (1 - limit * limit / 2 - 1e-4).astype(np.float32)[:, None])
+        x, y = part[i], right[j]
         if not other.any():
-            near &= part[:, None] <= right[None]
-        i, j = np.nonzero(near)
-        walk(0, part[i], right[j], np.sqrt(squares[i, j]))
+            x, y = x[x <= y], y[x <= y]
+        walk(0, x, y, np.linalg.norm(points[top.centre[x]] - points[top.centre[y]], axis=1))
     a, b = (np.concatenate(e) if e else np.zeros(0, np.int64) for e in (ends_a, ends_b))
     return linked, *spanning_links(n, a, b)
 
@@ -143,7 +145,7 @@ def count_links(points: np.ndarray, copies: np.ndarray, paths: np.ndarray, secon
 def _blocks(texts: DataFrame, rows: int, reach: float) -> DataFrame:
     """The vectors with their trees, once for each pair of blocks (``task``) that may hold links."""
     spark = texts.sparkSession
-    centres = pivots(texts, rows, BLOCK)
+    centres = pivots(texts, rows, 4 * BLOCK)
     centres = unit(centres) if len(centres) else centres
     sent = spark.sparkContext.broadcast(centres)
 
