@@ -11,23 +11,26 @@ from pyspark.sql import functions as F
 
 from usagebook.llm import language_id, line_dedup, near_duplicates, packing, toxicity
 from usagebook.llm.jobs import tokenizer_file
-from usagebook.llm.tables import read, written
+from usagebook.llm.tables import prepare_text_session, read, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language; null texts and texts without any letter go."""
+    prepare_text_session(spark)
     found = language_id.language("text", language_id.learn(docs), docs)
     return docs.where(found["lang_pred"] != language_id.UNKNOWN)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely not toxic than toxic."""
+    prepare_text_session(spark)
     model = toxicity.learn(docs, read(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity("text", model, docs) < 0.5)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing else go."""
+    prepare_text_session(spark)
     cut = line_dedup.remove_repeated_passages(docs)
     changed = F.col("removed_lines") > 0
     left = cut.where(~changed | (F.trim("text") != ""))
@@ -36,12 +39,14 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    prepare_text_session(spark)
     others = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2048 tokens."""
+    prepare_text_session(spark)
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

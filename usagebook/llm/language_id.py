@@ -133,8 +133,8 @@ def learn(docs: DataFrame, sample: int = 4_000, characters: int = 600) -> Networ
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - characters, F.lit(1))) + 1
     labelled = docs.select("doc_id", "text", "lang").where(~held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull())
     known = drawn(labelled, sample, "doc_id").select(
-        F.col("text").substr(start.cast("int"), F.lit(characters)).alias("text"), "lang").toPandas()
-    return train(known["text"].tolist(), known["lang"].tolist()) if len(known) else None
+        F.col("text").substr(start.cast("int"), F.lit(characters)).alias("text"), "lang").toArrow()
+    return train(known["text"].to_pylist(), known["lang"].to_pylist()) if len(known) else None
 
 
 def language(text: str, network: Network | None, docs: DataFrame) -> Column:

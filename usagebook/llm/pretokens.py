@@ -29,8 +29,8 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 def character_classes() -> np.ndarray:
     """The class of every code point: letter, digit, white space or other."""
     out = np.zeros(0x110000, np.uint8)
-    valid = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
-    everything = "".join(valid)
+    codes = np.arange(0x110000, dtype="<u4")
+    everything = codes[(codes < 0xD800) | (codes >= 0xE000)].tobytes().decode("utf-32-le")
     for kind, pattern in ((LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+"), (SPACE, r"\s+")):
         for m in regex.finditer(pattern, everything):
             low, high = ord(everything[m.start()]), ord(everything[m.end() - 1])

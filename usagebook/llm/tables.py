@@ -16,7 +16,13 @@ from usagebook.sources.tables import new_run_dir, table_path
 CHARACTERS_AT_ONCE = 1 << 20
 
 
+def prepare_text_session(spark: SparkSession) -> None:
+    """Texts are long, so Python workers get fewer rows at a time than Spark sends by default."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    prepare_text_session(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -6,6 +6,7 @@ penalty keeps only weights that matter, so the model is small enough to send to
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,15 +52,15 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def train(texts: list[str], toxic: list[int], alpha: float = 2.0, beta: float = 1.0, l1: float = 10.0, l2: float = 0.0,
+def train(texts: Iterable[str], toxic: list[int], alpha: float = 2.0, beta: float = 1.0, l1: float = 10.0, l2: float = 0.0,
           passes: int = 3) -> Model:
     """Learn weights from labelled texts, one text at a time. Without texts every score is 0."""
-    if not texts:
+    if not len(toxic):
         return Model(np.zeros(0, np.int64), np.zeros(0), -30.0)
-    rows = [np.unique(features([t])[0]) for t in texts]
+    rows = [np.unique(features([t])[0]).astype(np.int32) for t in texts]
     rate = float(np.clip(np.mean(toxic), 1e-3, 1 - 1e-3))
     base = float(np.log(rate / (1 - rate)))
-    z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    z, n = np.zeros((2, 1 << BITS), np.float32)
 
     def weights(f: np.ndarray) -> np.ndarray:
         shrunk = np.sign(z[f]) * l1 - z[f]
@@ -86,8 +87,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> Model:
     taught = drawn(labels.select("doc_id", "toxic").where(~held_out() & F.col("toxic").isNotNull()), sample, "doc_id")
     # The sample has a fixed number of rows, so it may go to every task.
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(taught), "doc_id").select("text", "toxic")
-    known = rows.toPandas().sort_values(["toxic", "text"])
-    return train(known["text"].tolist(), known["toxic"].tolist())
+    known = rows.toArrow().sort_by([("toxic", "ascending"), ("text", "ascending")])
+    return train((t.as_py() for t in known["text"]), known["toxic"].to_pylist())
 
 
 def toxicity(text: str, model: Model, docs: DataFrame) -> Column:

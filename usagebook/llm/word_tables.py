@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagebook.llm.pretokens import Split, hash_spans, special_mark, split_texts
-from usagebook.llm.tables import drawn
+from usagebook.llm.tables import drawn, text_slices, texts_of
 
 # Common pre-tokens are taken from this many documents and characters of each. The bound decides only
 # which words take the short way: every other word of the corpus goes through the shuffle.
@@ -28,6 +27,12 @@ def keys_of(words: list[str]) -> np.ndarray:
     return hash_spans(codes, ends - lengths, ends)
 
 
+def flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """How many ids each list has, and all ids in order."""
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    return sizes, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
+
+
 class WordTable:
     """Token ids of a set of pre-tokens, found by the pre-tokens' 64-bit keys."""
 
@@ -41,8 +46,7 @@ class WordTable:
 
     @classmethod
     def of(cls, words: list[str], ids: list[list[int]]) -> WordTable:
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return cls(keys_of(words), sizes, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum())))
+        return cls(keys_of(words), *flat(ids))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The row of each key, -1 where it is unknown."""
@@ -70,16 +74,17 @@ def specials(encoding: tiktoken.Encoding) -> tuple[str, ...]:
 
 def common_words(docs: DataFrame, encoding: tiktoken.Encoding, text: str = "text") -> WordTable:
     """The pre-tokens of a bounded, evenly spread sample of documents, with their ids."""
-    some = drawn(docs, SAMPLED_DOCUMENTS, "doc_id").select(F.substring(text, 1, SAMPLED_CHARACTERS).alias("t"))
-    counts: Counter[str] = Counter()
-    rows = [r.t or "" for r in some.collect()]
-    for i in range(0, len(rows), 200):
-        s = split_texts(rows[i:i + 200])
-        counts.update(s.joined[a:b] for a, b in zip(s.start.tolist(), s.end.tolist()))
-    words = list(counts)
+    some = drawn(docs, SAMPLED_DOCUMENTS, "doc_id").select(F.substring(text, 1, SAMPLED_CHARACTERS).alias("text"))
     marks = specials(encoding)
-    ids = encode_words(words, encoding) + [[encoding.encode_single_token(s)] for s in marks]
-    return WordTable.of(words + [special_mark(i) for i in range(len(marks))], ids)
+    seen = keys_of([special_mark(i) for i in range(len(marks))])
+    parts = [(seen, *flat([[encoding.encode_single_token(s)] for s in marks]))]
+    for batch in text_slices(some.toArrow().to_batches()):
+        s = split_texts(texts_of(batch))
+        fresh, at = np.unique(s.key, return_index=True)
+        new = ~np.isin(fresh, seen)
+        seen = np.concatenate([seen, fresh[new]])
+        parts.append((fresh[new], *flat(encode_words([s.piece(i) for i in at[new].tolist()], encoding))))
+    return WordTable(*(np.concatenate(column) for column in zip(*parts)))
 
 
 def unknown_words(split: Split, row: np.ndarray) -> tuple[np.ndarray, list[str]]:
