@@ -58,7 +58,7 @@ def test_audit_finds_each_planted_violation(spark):
 
 def test_move_customers_and_refuse_cycle(spark):
     rows = [("a", 1, "a", None, "x.b", None), ("b", 2, "b", None, "x.b.c", None), ("c", 3, "c", None, "x.bc", None)]
-    custs = spark.createDataFrame(rows, schemas.BILLING_CUSTOMER)
+    custs = spark.createDataFrame(rows, schemas.CUSTOMER_ACCOUNT_HOLDERS)
     moves = spark.createDataFrame([("a", "y")], "id string, new_parent string")
     out = {r.id: (r.path, r.moved) for r in hierarchy.move_customers(custs, moves).collect()}
     assert out == {"a": ("y.b", True), "b": ("y.b.c", True), "c": ("x.bc", False)}
@@ -84,7 +84,7 @@ def test_onboarding_gives_unique_time_ordered_ids_and_four_accounts(spark):
 
 
 def test_rekey_is_reversible(spark):
-    custs = spark.createDataFrame([(CUST, 7, "c", None, None, None)], schemas.BILLING_CUSTOMER)
+    custs = spark.createDataFrame([(CUST, 7, "c", None, None, None)], schemas.CUSTOMER_ACCOUNT_HOLDERS)
     orgs = spark.createDataFrame([(ORG, "o", CUST), ("o2", "o", None)], schemas.CF_ORG)
     id_map = customers.rekey_map(custs, F.lit("2025-01-01").cast("timestamp"))
     moved = customers.apply_rekey(orgs, id_map, "customer_id")
@@ -135,3 +135,23 @@ def test_pricing_fixture(spark):
     out = pricing.price_measurements(facts, readings, res, prices, "2025-03-02 05:00:00")
     got = sorted((r.reading_id, r.amount_microcredits) for r in out.collect())
     assert got == [(3, 28), (3, 28), (4, 28), (5, 28)]
+
+
+def test_repeated_change_keys_are_refused(spark):
+    import pytest
+
+    from usagebook.operators.catalog import KeyClash, bulk_update
+    rows = spark.createDataFrame([(1, "a")], "id long, name string")
+    with pytest.raises(KeyClash):
+        bulk_update(rows, spark.createDataFrame([(1, "b"), (1, "c")], "id long, name string"), ["id"], ["name"])
+
+
+def test_pattern_prefix_matches_paths_that_end_there(spark):
+    from pyspark.sql import functions as F
+
+    from usagebook.functions.paths import AnyLevels, Level, PathPattern
+    rows = spark.createDataFrame([("apps.usage",), ("apps.usage.x",), ("apps.usages",)], "path string")
+    exact = (Level(exact=("apps",)), Level(exact=("usage",)))
+    found = lambda *more: {r.path for r in rows.where(PathPattern(exact + more).matches(F.col("path"))).collect()}
+    assert found() == {"apps.usage"} and found(AnyLevels()) == {"apps.usage", "apps.usage.x"}
+    assert found(AnyLevels(at_least=1)) == {"apps.usage.x"}

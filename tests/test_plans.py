@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from usagebook.plans import billing, hierarchy, metering, quality, reports
+from usagebook.plans import charging, hierarchy, metering, quality, reports
 
 
 def _plan(df) -> str:
@@ -11,7 +11,7 @@ def _plan(df) -> str:
 
 
 JOBS = [reports.usage_rollup, reports.usage_by_space, reports.usage_summary, metering.usage_attribution,
-        metering.build_nodes, billing.effective_price_ranges, billing.credit_balance, hierarchy.node_ancestors,
+        metering.build_nodes, charging.effective_price_ranges, charging.credit_balance, hierarchy.node_ancestors,
         hierarchy.node_descendants, quality.duplicate_measurements, quality.usage_anomalies]
 
 

@@ -40,7 +40,9 @@ def test_app_meter_stream_equals_batch_after_restarts(spark, root, sf):
     for i in range(n):
         land(i)
         jobs.run_app_meter_stream(spark, landing, state)
-    # A restart with nothing new is a no-op.
+    # A restart with nothing new is a no-op, and so is an export that lands again.
+    again = spark.read.parquet(os.path.join(landing, "app_snap-0.parquet"))
+    again.coalesce(1).write.parquet(os.path.join(landing, "app_snap-repeated.parquet"))
     out = jobs.run_app_meter_stream(spark, landing, state)
     assert _same(out, metering.app_memory_usage(spark, folder))
 

@@ -5,24 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows; beyond it
-# the join is left to the planner (sort-merge, or an adaptive broadcast when
-# the runtime size turns out small).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Parquet bytes up to which a dimension is sent to every task. Beyond it the join is left to the
+# planner (sort-merge, or an adaptive broadcast when the size at run time turns out small).
+BROADCAST_BYTES = 16 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       bounded_by: DataFrame | None = None, per_row: int = 1) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, bounded_by: DataFrame | None = None, per_row: int = 1) -> DataFrame:
+    """Mark ``df`` for broadcast if the optimizer's size estimate proves it small.
 
-    The proof counts ``df`` itself, or - cheaper when ``df`` is derived by
-    joins, windows or aggregates - the table ``bounded_by`` from which it is
-    derived, given that each of its rows yields at most ``per_row`` rows of
-    ``df``. The check reads at most ``max_rows + 1`` rows, so it stays cheap on
-    the small side it is meant for and stops early on a large one.
+    The estimate is that of ``df`` itself or, when ``df`` is derived by joins, windows or aggregates,
+    that of the table ``bounded_by`` it comes from, each of whose rows yields at most ``per_row`` rows
+    of ``df``. It comes from file sizes, so no job runs while a plan is built.
     """
     source = df if bounded_by is None else bounded_by
-    limit = max_rows // per_row
-    if source.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    estimate = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if 0 <= estimate * per_row <= BROADCAST_BYTES else df

@@ -128,10 +128,13 @@ class PathPattern:
             if isinstance(lv, Level) and len(lv.exact) == 1 and not (
                 lv.words or lv.prefix or lv.negate or lv.ignore_case
             ):
-                out.append(lv.exact[0] + ".")
+                out.append(lv.exact[0])
             else:
                 break
-        return "".join(out)
+        # Only a mandatory further level guarantees a dot after the last label.
+        rest = self.levels[len(out):]
+        more = any(isinstance(lv, Level) or lv.at_least > 0 for lv in rest)
+        return ".".join(out) + ("." if out and more else "")
 
     def matches(self, path: Column) -> Column:
         """Boolean column: the path fits the pattern; null paths never match."""

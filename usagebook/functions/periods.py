@@ -1,4 +1,4 @@
-"""Billing periods and report periods.
+"""Charging periods and report periods.
 
 Posting uses business months in a local zone (``America/New_York`` by
 default); reports cut periods in UTC unless told otherwise. Bounds are always

@@ -17,7 +17,7 @@ from usagebook.operators import hierarchy, ledger
 from usagebook.operators.recording import UUID_PATTERN
 
 # Path check of customers and report nodes: dotted labels of [A-Za-z0-9_], none empty.
-PATH_PATTERN = r"^[A-Za-z0-9_]+(\.[A-Za-z0-9_]+)*$"
+PATH_PATTERN = r"^[A-Za-z0-9_]+(\.[A-Za-z0-9_]+)*\z"
 MAX_SLUG = 256
 
 

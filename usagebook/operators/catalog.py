@@ -69,7 +69,13 @@ def apply_deletes(table: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
 
 
 def bulk_update(table: DataFrame, changes: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
-    """Overwrite ``columns`` for keys present in ``changes`` (null can be assigned); others unchanged."""
+    """Overwrite ``columns`` for keys present in ``changes`` (null can be assigned); others unchanged.
+
+    A key that occurs twice in ``changes`` has no single new value, so the whole batch is refused.
+    """
+    repeated = changes.groupBy(*key).count().filter(F.col("count") > 1)
+    if not repeated.isEmpty():
+        raise KeyClash(f"changes rejected: keys repeated, e.g. {[tuple(r) for r in repeated.select(*key).limit(5).collect()]}")
     ch = changes.select(*key, *[F.col(c).alias(f"__new_{c}") for c in columns]).withColumn("__hit", F.lit(True))
     joined = table.join(ch, key, "left")
     return joined.select(*[

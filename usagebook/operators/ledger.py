@@ -132,14 +132,14 @@ def backfill_legacy(legacy: DataFrame) -> DataFrame:
 
     Legacy rows keep amounts as decimal credits (``amount_credits``) and times
     as zoneless UTC wall-clock values (``timestamp_ntz``). Amounts become
-    integer microcredits by an exact decimal multiply; times become UTC
+    integer microcredits by an exact decimal multiply (null stays null); times become UTC
     instants. A fractional microcredit is an error, not a rounding.
     """
     def to_micro(e):
         micro = e["amount_credits"] * F.lit(money.MICROCREDITS_PER_CREDIT)
         return F.struct(
             e["account_id"].alias("account_id"), e["direction"].alias("direction"),
-            F.when(micro == F.floor(micro), micro.cast("long"))
+            F.when(micro.isNull() | (micro == F.floor(micro)), micro.cast("long"))
             .otherwise(F.raise_error(F.lit("fractional microcredit in legacy amount")).cast("long"))
             .alias("amount_microcredits"))
 
@@ -256,3 +256,36 @@ def posted_entries(txns: DataFrame) -> DataFrame:
     """New transactions flattened to entries, as they will be appended."""
     return entries(txns).select("transaction_id", "customer_id", "occurred_at", "account_id", "direction",
                                 "amount_microcredits")
+
+
+def posting_reconciliation(measurements: DataFrame, readings: DataFrame, resources: DataFrame, orgs: DataFrame,
+                           accounts: DataFrame, txns: DataFrame, zone: str = periods.BUSINESS_ZONE) -> DataFrame:
+    """Priced usage against posted usage per customer and local month, also where they agree.
+
+    A month is named by its end, the first instant of the next one. ``used`` sums the stored amounts
+    of the month's facts, ``posted`` the signed entries on credits-used accounts of the ``usage_post``
+    transactions dated at that instant, ``transactions`` counts these. Unknown customers are null.
+    """
+    # Facts shrink to one row per reading and resource before any join.
+    facts = measurements.where("amount_microcredits is not null").groupBy("reading_id", "meter", "resource_natural_id").agg(
+        F.sum("amount_microcredits").alias("amount"))
+    local = F.date_trunc("month", F.from_utc_timestamp("created_at", zone))
+    months = broadcast_if_small(readings.select(
+        F.col("id").alias("reading_id"), F.to_utc_timestamp(F.add_months(local, 1).cast("timestamp"), zone).alias("period_end")))
+    monthly = facts.join(months, "reading_id").groupBy("period_end", "meter", "resource_natural_id").agg(
+        F.sum("amount").alias("amount"))
+    owners = resources.groupBy("meter", F.col("natural_id").alias("resource_natural_id")).agg(F.min("cf_org_id").alias("org_id"))
+    customers = broadcast_if_small(orgs.select(F.col("id").alias("org_id"), "customer_id"))
+    used = monthly.join(owners, ["meter", "resource_natural_id"], "left").join(customers, "org_id", "left").select(
+        "customer_id", "period_end", F.col("amount").alias("used"), F.lit(0).alias("posted"), F.lit(0).alias("transactions"))
+    posts = txns.where("type = 'usage_post'").select("customer_id", F.col("occurred_at").alias("period_end"), "entries")
+    credited = accounts.where(F.col("type") == CREDITS_USED).select(F.col("id").alias("account_id"))
+    amounts = posts.select("customer_id", "period_end", F.explode("entries").alias("e")).select(
+        "customer_id", "period_end", F.col("e.account_id").alias("account_id"),
+        (F.col("e.amount_microcredits") * F.col("e.direction")).alias("posted")).join(credited, "account_id", "left_semi")
+    none = F.lit(0)
+    # Grouping the union instead of joining it lets null customers and months meet.
+    both = used.union(amounts.select("customer_id", "period_end", none, F.coalesce("posted", none), none)).union(
+        posts.select("customer_id", "period_end", none, none, F.lit(1)))
+    total = both.groupBy("customer_id", "period_end").agg(*(F.sum(c).cast("long").alias(c) for c in ("used", "posted", "transactions")))
+    return total.withColumn("difference", F.col("used") - F.col("posted"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from usagebook.functions import money, periods
 from usagebook.functions.joins import broadcast_if_small
+from usagebook.operators.reports import prune_to_readings
 
 KIND = ["meter", "kind_natural_id"]
 PRICED_COLUMNS = ("reading_id", "meter", "resource_natural_id", "value", "amount_microcredits", "price_id",
@@ -90,7 +91,9 @@ def price_measurements(measurements: DataFrame, readings: DataFrame, resources:
     ``amount = microcredits_per_unit * value / unit``, truncated toward zero
     per row. ``newly_priced`` marks rows priced now.
     """
-    reads = broadcast_if_small(period_readings(readings, as_of, zone).select(
+    period = period_readings(readings, as_of, zone)
+    measurements = prune_to_readings(measurements, period)
+    reads = broadcast_if_small(period.select(
         F.col("id").alias("reading_id"), F.col("created_at").alias("reading_created_at")), bounded_by=readings)
     kinds = broadcast_if_small(resources.groupBy("meter", F.col("natural_id").alias("resource_natural_id")).agg(
         F.min("kind_natural_id").alias("kind_natural_id")), bounded_by=resources)
@@ -119,7 +122,7 @@ def price_measurements(measurements: DataFrame, readings: DataFrame, resources:
         F.when(priceable, amount).otherwise(F.col("amount_microcredits")).alias("amount_microcredits"),
         F.when(unpriced, F.col("new_price_id")).otherwise(F.col("price_id")).alias("price_id"),
         priceable.alias("newly_priced"),
-        "reading_created_at",
+        "transaction_id", "reading_created_at",
     )
 
 
@@ -132,3 +135,26 @@ def unpriced_kinds(resources: DataFrame, prices: DataFrame, at) -> DataFrame:
     joined = used.join(broadcast_if_small(price_info, bounded_by=prices), KIND, "left")
     return joined.filter(~F.coalesce(F.col("valid_now"), F.lit(False))).select(
         *KIND, "resources", F.col("valid_now").isNull().alias("never_priced"))
+
+
+def change_prices(prices: DataFrame, new: DataFrame, start) -> DataFrame:
+    """The price list after ``new`` prices come into force at ``start``.
+
+    ``new`` holds one row of ``(meter, kind_natural_id, unit_of_measure, microcredits_per_unit, unit)`` per
+    kind. Stored prices of these kinds that are valid at ``start`` end there; a new price lasts until the
+    kind's next stored price begins. Earlier usage keeps its prices. Kinds that already have a price from
+    exactly ``start`` on are left alone, so a repeated change adds nothing.
+    """
+    at = periods.as_timestamp(start)
+    done = prices.where(F.col("valid_from") == at).select(*KIND).distinct()
+    later = prices.where(F.col("valid_from") > at).groupBy(*KIND).agg(F.min("valid_from").alias("valid_to"))
+    fresh = new.join(done, KIND, "left_anti").join(later, KIND, "left")
+    last = prices.agg(F.coalesce(F.max("id"), F.lit(0)).alias("last"))
+    # One list of prices has few kinds, so they are numbered in one task.
+    number = F.row_number().over(Window.orderBy(*KIND))
+    added = fresh.withColumn("n", number).join(F.broadcast(last)).select(
+        (F.col("last") + F.col("n")).alias("id"), *KIND, "unit_of_measure", "microcredits_per_unit", "unit",
+        at.alias("valid_from"), "valid_to")
+    ended = prices.join(fresh.select(*KIND, F.lit(True).alias("ends")), KIND, "left").withColumn(
+        "valid_to", F.when(F.col("ends") & in_range(at, F.col("valid_from"), F.col("valid_to")), at).otherwise(F.col("valid_to")))
+    return ended.select(*added.columns).unionByName(added)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from usagebook.functions.joins import broadcast_if_small
 
 # Canonical UUID text: 8-4-4-4-12 hexadecimal digits, either case.
-UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
+UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\z"
 
 SCREEN_COLUMNS = ("snapshot_ts", "meter", "resource_natural_id", "kind_natural_id", "org_id", "value",
                   "accepted", "reason")

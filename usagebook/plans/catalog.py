@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from usagebook.operators import catalog
-from usagebook.sources.store import read_written, with_reading_day, write_table
+from usagebook.sources.store import finish_run, read_written, write_table
 from usagebook.sources.tables import Tables, new_run_dir
 from pyspark.sql import functions as F
 
@@ -24,17 +24,22 @@ def bulk_delete(spark: SparkSession, folder: str, requested: DataFrame) -> DataF
     write_table(outcomes, out, "delete_outcome")
     outcomes = read_written(spark, out, "delete_outcome")
     write_table(catalog.apply_deletes(t.cf_org, outcomes, "id"), out, "cf_org", replaces=True)
+    finish_run(spark, out)
     return outcomes
 
 
 def catalog_append(spark: SparkSession, folder: str, batch: DataFrame) -> DataFrame:
     """Stored orgs plus a batch of new ones; the whole batch is refused on any key clash."""
     stored = Tables(spark, folder).cf_org
-    return catalog.append_unique(stored, batch, ["id"])
+    rows = catalog.append_unique(stored, batch, ["id"])
+    out = new_run_dir(spark, "orgs")
+    write_table(batch.select(*stored.columns), out, "cf_org")
+    finish_run(spark, out)
+    return rows
 
 
 def measurement_append(spark: SparkSession, folder: str, batch: DataFrame) -> DataFrame:
-    """Append measurements without deduplication, written partitioned by reading day.
+    """Append measurements without deduplication, written partitioned by reading hour.
 
     Returns the stored rows plus the appended ones.
     """
@@ -42,8 +47,10 @@ def measurement_append(spark: SparkSession, folder: str, batch: DataFrame) -> Da
     stored = t.usage_measurement
     reads = t.usage_reading.select(F.col("id").alias("reading_id"), F.col("created_at").alias("reading_created_at"))
     out = new_run_dir(spark, "append")
-    days = with_reading_day(batch.join(reads, "reading_id", "left")).drop("reading_created_at")
-    write_table(days.fillna({"reading_day": "unknown"}), out, "usage_measurement", partition_by="reading_day")
+    hour = F.coalesce(F.date_format("reading_created_at", "yyyy-MM-dd-HH"), F.lit("unknown"))
+    hours = batch.join(reads, "reading_id", "left").withColumn("reading_hour", hour).drop("reading_created_at")
+    write_table(hours, out, "usage_measurement", partition_by="reading_hour")
+    finish_run(spark, out)
     appended = read_written(spark, out, "usage_measurement").select(*stored.columns)
     return catalog.append_rows(stored, appended)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from usagebook.functions import periods
 from usagebook.operators import ledger, pricing
-from usagebook.sources.store import StoredTables, read_written, with_reading_day, write_table
+from usagebook.sources.store import REPLACED_READINGS, StoredTables, finish_run, read_written, with_reading_day, write_table
 from usagebook.sources.tables import Tables, new_run_dir
 
 log = logging.getLogger(__name__)
@@ -18,18 +18,24 @@ PRICING_AS_OF = "2025-04-02 00:00:00"
 UNPRICED_AT = "2025-03-15 00:00:00"
 
 
-def price_period(spark: SparkSession, store, as_of, out_folder: str) -> tuple[DataFrame, int]:
-    """Price the period's unpriced measurements and write them, partitioned by reading day.
+def price_period(spark: SparkSession, store, as_of, out_folder: str,
+                 zone: str = periods.BUSINESS_ZONE) -> tuple[DataFrame, int]:
+    """Price the period's unpriced measurements and write all its facts anew, partitioned by reading day.
+
+    Once the run has finished they stand in for the stored facts of these readings, so a priced row
+    is never priced again.
 
     Returns the written rows and the count of newly priced rows.
     """
     priced = pricing.price_measurements(store.usage_measurement, store.usage_reading, store.usage_resource,
-                                        store.price_list, as_of)
+                                        store.price_list, as_of, zone)
     # The count is observed while the rows are written, not by another pass.
     seen = Observation("pricing")
     priced = priced.observe(seen, F.count(F.when(F.col("newly_priced"), 1)).alias("newly"))
-    write_table(with_reading_day(priced), out_folder, "priced_measurement", partition_by="reading_day")
-    written = read_written(spark, out_folder, "priced_measurement")
+    write_table(with_reading_day(priced), out_folder, "usage_measurement", partition_by="reading_day")
+    period = pricing.period_readings(store.usage_reading, as_of, zone)
+    write_table(period.select(F.col("id").alias("reading_id")), out_folder, REPLACED_READINGS)
+    written = read_written(spark, out_folder, "usage_measurement")
     newly = seen.get["newly"]
     log.info("pricing: %d measurements newly priced for the period before %s", newly, as_of)
     return written, newly
@@ -39,6 +45,7 @@ def price_measurements(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) ->
     """Price the month before ``as_of``; never reprices a priced row."""
     out = new_run_dir(spark, "pricing")
     written, _ = price_period(spark, Tables(spark, folder), as_of, out)
+    finish_run(spark, out)
     return written.select(*pricing.PRICED_COLUMNS)
 
 
@@ -81,7 +88,7 @@ def close_month_run(store: StoredTables, as_of, out_folder: str, zone: str = per
     or credits_used account or when any new transaction does not balance.
     """
     spark = store.spark
-    priced, _ = price_period(spark, store, as_of, out_folder)
+    priced, _ = price_period(spark, store, as_of, out_folder, zone)
     totals = ledger.customer_period_totals(priced, store.usage_resource, store.cf_org)
     postings = ledger.usage_postings(totals, store.ledger_txn, as_of, zone)
     max_id = store.ledger_txn.agg(F.max("id")).first()[0] or 0
@@ -99,6 +106,7 @@ def close_month_run(store: StoredTables, as_of, out_folder: str, zone: str = per
         raise UnbalancedLedger("a new transaction does not balance")
     pending = read_written(spark, out_folder, "pending_txn")
     write_table(pending, out_folder, "ledger_txn")
+    finish_run(spark, out_folder)
     return pending
 
 
@@ -108,8 +116,8 @@ def close_month(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) -> DataFr
     return close_month_run(StoredTables(spark, [folder]), as_of, out)
 
 
-def billing_periods(spark: SparkSession, folder: str, zone: str = periods.BUSINESS_ZONE) -> DataFrame:
-    """Each reading with the half-open UTC bounds of the business month it is billed in."""
+def reading_periods(spark: SparkSession, folder: str, zone: str = periods.BUSINESS_ZONE) -> DataFrame:
+    """Each reading with the half-open UTC bounds of the business month it is charged in."""
     r = Tables(spark, folder).usage_reading
     local = F.from_utc_timestamp("created_at", zone)
     start_local = F.date_trunc("month", local)
@@ -154,3 +162,19 @@ def accounting_equation(spark: SparkSession, folder: str) -> DataFrame:
 def customer_entries(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
     t = Tables(spark, folder)
     return ledger.customer_entries(t.ledger_txn, t.ledger_account, t.billing_customer, requests)
+
+
+def posting_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, doubled and outdated usage posts: used against posted credits per customer and month."""
+    t = Tables(spark, folder)
+    return ledger.posting_reconciliation(t.usage_measurement, t.usage_reading, t.usage_resource, t.cf_org,
+                                         t.ledger_account, t.ledger_txn)
+
+
+def price_change(spark: SparkSession, folder: str, new: DataFrame, start) -> DataFrame:
+    """Bring new prices into force at ``start``; writes and returns the whole new price list."""
+    out = new_run_dir(spark, "prices")
+    changed = pricing.change_prices(Tables(spark, folder).price_list, new, start)
+    write_table(changed, out, "price_list", replaces=True)
+    finish_run(spark, out)
+    return read_written(spark, out, "price_list")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagebook.operators import customers
-from usagebook.sources.store import write_table
+from usagebook.operators.catalog import KeyClash
+from usagebook.sources.store import finish_run, write_table
 from usagebook.sources.tables import Tables, new_run_dir
 
 REKEY_AT = "2025-01-01 00:00:00"
@@ -15,12 +16,16 @@ REKEY_AT = "2025-01-01 00:00:00"
 def onboard(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
     """Create customers and their four accounts; writes both and returns the new accounts with names."""
     t = Tables(spark, folder)
+    repeated = requests.groupBy("key").count().filter(F.col("count") > 1)
+    if not repeated.isEmpty():
+        raise KeyClash("requests rejected: a key is repeated, so two customers would share an id")
     first_old = (t.billing_customer.agg(F.max("old_id")).first()[0] or 0) + 1
     first_acc = (t.ledger_account.agg(F.max("id")).first()[0] or 0) + 1
     new_customers, new_accounts = customers.onboard_customers(requests, first_old, first_acc)
     out = new_run_dir(spark, "onboard")
     write_table(new_customers, out, "billing_customer")
     write_table(new_accounts, out, "ledger_account")
+    finish_run(spark, out)
     return new_accounts.join(new_customers.select(F.col("id").alias("customer_id"), "name", "old_id"), "customer_id")
 
 
@@ -41,4 +46,5 @@ def rekey_customers(spark: SparkSession, folder: str, at=REKEY_AT) -> DataFrame:
                 replaces=True)
     write_table(customers.apply_rekey(t.ledger_txn, id_map, "customer_id"), out, "ledger_txn", replaces=True)
     write_table(customers.apply_rekey(t.resource_node, id_map, "customer_id"), out, "resource_node", replaces=True)
+    finish_run(spark, out)
     return id_map

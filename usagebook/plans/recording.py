@@ -20,7 +20,7 @@ from usagebook.functions import periods
 from usagebook.functions.joins import broadcast_if_small
 from usagebook.operators import meters, recording
 from usagebook.sources import inventory
-from usagebook.sources.store import StoredTables, read_written, with_reading_day, write_table
+from usagebook.sources.store import StoredTables, finish_run, read_written, with_reading_day, write_table
 from usagebook.sources.tables import Tables, checkpointed, new_run_dir
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,9 @@ def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame,
     claims = recording.hourly_reading_dedup(candidates, store.usage_reading)
     # One row per claimed hour: computed once, read by every later step.
     winners = checkpointed(claims.filter("accepted").select("snapshot_ts"))
+    if winners.isEmpty():
+        return spark.createDataFrame([], "reading_created_at timestamp, meter string, resource_natural_id string, "
+                                         "kind_natural_id string, org_id string, value bigint")
     apps, processes, instances = _winning_rows([apps, processes, instances], winners)
 
     # Meters and nodes both read only the winning snapshots' listing rows.
@@ -101,14 +104,18 @@ def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame,
     recorded = acc.withColumnRenamed("snapshot_ts", "reading_created_at")
     write_table(_measurement_rows(recorded), out_folder, "usage_measurement", partition_by="reading_day")
     write_table(recording.readings_for(winners.select("snapshot_ts")), out_folder, "usage_reading")
+    finish_run(spark, out_folder)
     return recorded.select(*RECORDED_COLUMNS)
 
 
-def hourly_usage_recording(spark: SparkSession, folder: str) -> DataFrame:
-    """Meter and record every free hour of the folder's snapshots into a fresh run folder."""
+def hourly_usage_recording(spark: SparkSession, folder: str, runs: tuple[str, ...] = (), out: str | None = None) -> DataFrame:
+    """Meter and record every free hour of the folder's snapshots into a fresh run folder.
+
+    ``runs`` are the folders of earlier runs, oldest first: hours that they recorded are taken.
+    """
     t = Tables(spark, folder)
-    out = new_run_dir(spark, "recording")
-    return record_snapshots(StoredTables(spark, [folder]), t.app_snap, t.process_snap, t.service_instance_snap,
+    out = out or new_run_dir(spark, "recording")
+    return record_snapshots(StoredTables(spark, [folder, *runs]), t.app_snap, t.process_snap, t.service_instance_snap,
                             out)
 
 
@@ -138,7 +145,8 @@ def record_oneoff(store: StoredTables, apps: DataFrame, requested: DataFrame, at
         changes = obs.select("meter", F.col("resource_natural_id").alias("natural_id"), "kind_natural_id",
                              F.col("org_id").alias("cf_org_id"))
         write_table(recording.discover_meters(obs, store.usage_resource), out_folder, "meter")
-        write_table(recording.discover_orgs(obs, store.cf_org), out_folder, "cf_org")
+        named = obs.filter(F.col("org_id").rlike(recording.UUID_PATTERN))  # malformed ids are no orgs
+        write_table(recording.discover_orgs(named, store.cf_org), out_folder, "cf_org")
         write_table(recording.discover_kinds(obs, store.usage_resource), out_folder, "resource_kind")
         write_table(recording.upsert_resources(store.usage_resource, changes), out_folder, "usage_resource",
                     replaces=True)
@@ -146,6 +154,7 @@ def record_oneoff(store: StoredTables, apps: DataFrame, requested: DataFrame, at
         write_table(_measurement_rows(stamped), out_folder, "usage_measurement", partition_by="reading_day")
         reading = store.spark.range(1).select(at_col.alias("snapshot_ts"))
         write_table(recording.readings_for(reading, periodic=False), out_folder, "usage_reading")
+        finish_run(store.spark, out_folder)
     return obs.withColumn("recorded", F.lit(free))
 
 

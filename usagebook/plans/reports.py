@@ -24,10 +24,13 @@ def usage_rollup(spark: SparkSession, folder: str, today=REPORT_DAY, unit="month
 
 
 def scoped_usage(spark: SparkSession, folder: str, org_word=SCOPE_ORG_WORD,
-                 space_word=SCOPE_SPACE_WORD, today=REPORT_DAY) -> DataFrame:
-    """The flagship rollup over nodes of orgs and spaces carrying the given words."""
+                 space_word=SCOPE_SPACE_WORD, today=REPORT_DAY, pattern: paths.PathPattern | None = None) -> DataFrame:
+    """The flagship rollup over nodes of orgs and spaces carrying the given words.
+
+    A custom ``pattern`` of path levels overrides both words.
+    """
     t = Tables(spark, folder)
-    scope = paths.usage_scope((org_word,), (space_word,))
+    scope = pattern or paths.usage_scope((org_word,), (space_word,))
     return reports.usage_rollup(t.resource_node, t.usage_measurement, t.usage_reading, today,
                                 scope=scope)
 

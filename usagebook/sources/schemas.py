@@ -49,7 +49,7 @@ SERVICE_INSTANCE_SNAP = T.StructType([
 
 CF_ORG = T.StructType([_f("id", _S), _f("name", _S), _f("customer_id", _S)])
 
-BILLING_CUSTOMER = T.StructType([
+CUSTOMER_ACCOUNT_HOLDERS = T.StructType([
     _f("id", _S), _f("old_id", _L), _f("name", _S), _f("tier_id", _L), _f("path", _S), _f("slug", _S),
 ])
 
@@ -98,7 +98,7 @@ TABLES = {
     "process_snap": PROCESS_SNAP,
     "service_instance_snap": SERVICE_INSTANCE_SNAP,
     "cf_org": CF_ORG,
-    "billing_customer": BILLING_CUSTOMER,
+    "billing_customer": CUSTOMER_ACCOUNT_HOLDERS,
     "price_list": PRICE_LIST,
     "usage_reading": USAGE_READING,
     "usage_measurement": USAGE_MEASUREMENT,

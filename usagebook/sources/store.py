@@ -1,4 +1,4 @@
-"""A log-structured store of billing tables over plain Parquet folders.
+"""A log-structured store of usage tables over plain Parquet folders.
 
 The stored state is a list of folders, oldest first: the base deployment
 folder, then one output folder per recording or posting run. Each folder
@@ -9,8 +9,10 @@ marks its version as a full replacement (``<table>.replaces``): appends
 rewrites a table whole (merged report nodes, upserted resources) starts it
 afresh.
 
-Runs never modify an existing folder, so a crashed run leaves the previous
-state intact and is simply repeated into a fresh folder.
+Runs never modify an existing folder and end with a marker, before which nothing
+of them is read, so a crashed run leaves the previous state intact and is simply
+repeated into a fresh folder. A run may also write the facts of some readings
+anew, for instance with their prices; these then stand in for the older rows.
 """
 
 from __future__ import annotations
@@ -30,6 +32,18 @@ log = logging.getLogger(__name__)
 EXTRA_SCHEMAS = {"resource_kind": schemas.RESOURCE_KIND, "meter": schemas.METER}
 
 
+# Marks a run folder whose tables are complete.
+FINISHED = "finished"
+# The readings whose facts a run has written anew, as a table of ``reading_id``.
+REPLACED_READINGS = "replaced_reading"
+
+
+def finish_run(spark: SparkSession, folder: str) -> None:
+    """Make a run's tables visible, all at once; the last step of every job that writes."""
+    fs, marker = _fs_path(spark, os.path.join(folder, FINISHED))
+    fs.create(marker, True).close()
+
+
 def _schema(name: str):
     return schemas.TABLES.get(name) or EXTRA_SCHEMAS[name]
 
@@ -67,24 +81,23 @@ class StoredTables:
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def read(self, name: str) -> DataFrame:
+        # Whatever a run wrote counts once the run has finished.
+        finished = self.folders[:1] + [f for f in self.folders[1:] if _exists(self.spark, os.path.join(f, FINISHED))]
         start = 0
-        for i, f in enumerate(self.folders):
+        for i, f in enumerate(finished):
             if i > 0 and _exists(self.spark, _marker(f, name)):
                 start = i
-        folders = self.folders[start:]
-        if name == "usage_measurement":
-            # A run writes its readings last: facts of a run folder without
-            # readings belong to a run that did not finish and stay hidden.
-            folders = [f for i, f in enumerate(folders)
-                       if i + start == 0 or _exists(self.spark, table_path(f, "usage_reading"))]
-        parts = [self._read(f, name) for f in folders]
-        parts = [df for df in parts if df is not None]
-        if not parts:
-            return self.spark.createDataFrame([], _schema(name))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        folders = finished[start:]
+        out = None
+        for f in folders:
+            replaced = table_path(f, REPLACED_READINGS)
+            if name == "usage_measurement" and out is not None and _exists(self.spark, replaced):
+                # The run rewrote all facts of these readings (a few hundred ids a month).
+                out = out.join(self.spark.read.parquet(replaced), "reading_id", "left_anti").select(*out.columns)
+            part = self._read(f, name)
+            if part is not None:
+                out = part if out is None else out.unionByName(part)
+        return self.spark.createDataFrame([], _schema(name)) if out is None else out
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or (name not in schemas.TABLES and name not in EXTRA_SCHEMAS):
@@ -103,6 +116,7 @@ def compact_store(store: StoredTables, out_folder: str, tables: list[str] | None
                        if n not in ("app_snap", "process_snap", "service_instance_snap")]
     for name in names:
         write_table(store.read(name), out_folder, name, replaces=True)
+    finish_run(store.spark, out_folder)
     return StoredTables(store.spark, [out_folder])
 
 
@@ -143,7 +157,3 @@ def with_reading_day(measurements: DataFrame, created_at: str = "reading_created
     letting a month's jobs prune to 28-31 partitions.
     """
     return measurements.withColumn("reading_day", F.date_format(created_at, "yyyy-MM-dd"))
-
-
-def folder_of(path: str) -> str:
-    return os.path.dirname(path)

@@ -16,7 +16,7 @@ from usagebook.sources import schemas
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the settings the billing semantics depend on.
+    """Pin the settings the charging rules depend on.
 
     Hours, days and months are cut in UTC unless a job says otherwise, so the
     session zone must be UTC; adaptive execution re-plans joins and splits
@@ -24,6 +24,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     all measurements).
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Overflow and division by zero must fail a job instead of giving a wrong charge.
+    spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -63,6 +65,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         folder = tempfile.mkdtemp(prefix="usagebook-")

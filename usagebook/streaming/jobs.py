@@ -58,10 +58,13 @@ def app_meter_handler(log: BatchCommitLog):
             return
         spark = batch.sparkSession
         attempt = log.new_attempt(batch_id)
+        earlier = log.read(STAGED, _staged_schema())
+        if earlier is not None:
+            # A listing that has been staged before is a repeated export.
+            batch = batch.join(earlier.select("listing", "snapshot_ts").distinct(), ["listing", "snapshot_ts"], "left_anti").select(*batch.columns)
         batch.write.parquet(os.path.join(attempt, f"{STAGED}.parquet"))
         this = spark.read.schema(_staged_schema()).parquet(os.path.join(attempt, f"{STAGED}.parquet"))
         touched = broadcast_if_small(this.select("snapshot_ts").distinct())
-        earlier = log.read(STAGED, _staged_schema())
         rows = this if earlier is None else earlier.drop("batch_id").unionByName(this)
         rows = rows.join(touched, "snapshot_ts", "left_semi")
         out = meters.app_memory_usage(split_listing(rows, "app"), split_listing(rows, "process"))
@@ -94,6 +97,10 @@ def stream_app_memory_usage(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- recording
 
 
+# What recording reads of the stored state; facts and ledger stay where they are.
+RECORDING_STATE = ["cf_org", "usage_reading", "usage_resource", "resource_node"]
+
+
 def _recording_store(spark: SparkSession, log: BatchCommitLog, base_folders: list[str],
                      compact_every: int) -> StoredTables:
     """Stored state for the next batch: the newest compaction (if any) plus the batches after it.
@@ -114,7 +121,7 @@ def _recording_store(spark: SparkSession, log: BatchCommitLog, base_folders: lis
         clog = BatchCommitLog(spark, os.path.join(log.state_dir, "compactions"))
         last = max(bid for bid, _ in runs)
         folder = clog.new_attempt(last)
-        store = compact_store(store, folder)
+        store = compact_store(store, folder, RECORDING_STATE)
         clog.commit(last, folder)
     return store
 
