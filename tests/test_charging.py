@@ -107,3 +107,35 @@ def test_null_legacy_amounts_stay_null(spark):
     legacy = spark.sql(f"select 1L id, timestamp_ntz'2025-01-01' occurred_at, '' description, 'usage_post' type, '' customer_id, "
                        f"cast(array(struct(1L, 1, null)) as array<{ledger.LEGACY_ENTRY}>) entries")
     assert ledger.backfill_legacy(legacy).first().entries[0].amount_microcredits is None
+
+
+def test_rollover_expires_and_grants_once(spark, root):
+    """Customer a has 70 left in two pools and renews; b has nothing left; c has no liabilities account."""
+    import os
+
+    from usagebook.sources import schemas
+    from usagebook.sources.store import StoredTables, finish_run, write_table
+    from usagebook.sources.tables import new_run_dir
+
+    base, end = os.path.join(root, "sf0.001"), "2025-10-01 04:00:00"
+    accounts = spark.createDataFrame([(1, 200, "a"), (2, 201, "a"), (3, 201, "a"), (4, 200, "b"), (5, 201, "b"), (6, 201, "c")],
+                                     "id long, type int, customer_id string")
+    txns = spark.sql(f"""
+        select 10L id, timestamp'2024-10-01 04:00:00' occurred_at, 'grant' description, 'iaa_pop_start' type, 'a' customer_id,
+               array(named_struct('account_id', 2L, 'direction', 1, 'amount_microcredits', 100L),
+                     named_struct('account_id', 6L, 'direction', 1, 'amount_microcredits', 9L)) entries
+        union all select 11, null, null, 'usage_post', 'a', array(named_struct('account_id', 3L, 'direction', -1, 'amount_microcredits', 30L))
+        union all select 12, timestamp'2025-10-01 04:00:01', null, 'usage_post', 'a',
+                         array(named_struct('account_id', 3L, 'direction', -1, 'amount_microcredits', 5L))""")
+    stored = new_run_dir(spark, "test-ledger")
+    for name, rows in (("ledger_account", accounts), ("ledger_txn", txns)):
+        write_table(rows.select(*schemas.TABLES[name].fieldNames()), stored, name, replaces=True)
+    finish_run(spark, stored)
+    grants = spark.createDataFrame([("a", 50), ("b", 0), ("c", 8)], "customer_id string, amount_microcredits long")
+    out = new_run_dir(spark, "test-rollover")
+    new = charging.agreement_rollover(spark, base, grants, end, (stored,), out)
+    assert {(r.customer_id, r.type, tuple(map(tuple, r.entries))) for r in new.collect()} == {
+        ("a", "iaa_pop_end", ((2, -1, 70), (1, 1, 70))), ("a", "iaa_pop_start", ((2, 1, 50), (1, -1, 50)))}
+    ids = [r.id for r in StoredTables(spark, [base, stored, out]).ledger_txn.orderBy("id").collect()]
+    assert ids == [10, 11, 12, 13, 14]
+    assert charging.agreement_rollover(spark, base, grants, end, (stored, out)).count() == 0

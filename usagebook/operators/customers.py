@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usagebook.functions.numbering import numbered
 from usagebook.operators import ledger
 
 
@@ -29,12 +30,10 @@ def onboard_customers(requests: DataFrame, first_old_id: int, first_account_id:
 
     ``requests`` holds ``(key, name, created_at)``. Returns
     ``(customers, accounts)``; ``old_id`` and account ids continue from the
-    given starts in key order (a distributed index, not a single task).
+    given starts in key order.
     """
     spark = requests.sparkSession
-    ordered = requests.select("key", "name", "created_at").rdd.sortBy(lambda r: r["key"]).zipWithIndex().map(
-        lambda p: (p[0]["key"], p[0]["name"], p[0]["created_at"], p[1]))
-    indexed = spark.createDataFrame(ordered, "key string, name string, created_at timestamp, n long")
+    indexed = numbered(requests.select("key", "name", "created_at"), "key", column="n")
     customers = indexed.select(
         time_ordered_id(F.col("created_at"), F.col("key")).alias("id"), (F.col("n") + first_old_id).alias("old_id"),
         "name", F.lit(None).cast("long").alias("tier_id"), F.lit(None).cast("string").alias("path"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from usagebook.functions import money, periods
 from usagebook.functions.joins import broadcast_if_small
+from usagebook.functions.numbering import numbered
 
 LIABILITIES, CREDIT_POOL, EXPENSES, CREDITS_USED = 200, 201, 400, 401
 
@@ -195,6 +196,11 @@ def usage_postings(totals: DataFrame, ledger: DataFrame, as_of, zone: str = peri
         "customer_id", "amount", end.alias("occurred_at"), period_description(start, end).alias("description"))
 
 
+def _entry(account: str, direction: F.Column) -> F.Column:
+    return F.struct(F.col(account).alias("account_id"), direction.cast("int").alias("direction"),
+                    F.col("amount").alias("amount_microcredits"))
+
+
 def usage_transactions(postings: DataFrame, accounts: DataFrame, first_id: int) -> DataFrame:
     """One balanced ``usage_post`` per posting: credit_pool -1 and credits_used +1 for the amount.
 
@@ -205,16 +211,40 @@ def usage_transactions(postings: DataFrame, accounts: DataFrame, first_id: int)
         F.min(F.when(F.col("type") == CREDIT_POOL, F.col("id"))).alias("pool"),
         F.min(F.when(F.col("type") == CREDITS_USED, F.col("id"))).alias("used"))
     joined = postings.join(acc, "customer_id", "left")
-    ordered = joined.rdd.sortBy(lambda r: r["customer_id"]).zipWithIndex().map(
-        lambda p: (*p[0], first_id + p[1]))
-    ids = joined.sparkSession.createDataFrame(ordered, joined.schema.add("id", "long"))
-    entry = lambda acct, direction: F.struct(
-        F.col(acct).alias("account_id"), F.lit(direction).cast("int").alias("direction"),
-        F.col("amount").alias("amount_microcredits"))
+    ids = numbered(joined, "customer_id", first=first_id)
     return ids.select(
         "id", "occurred_at", "description", F.lit("usage_post").alias("type"), "customer_id",
         F.when(F.col("pool").isNotNull() & F.col("used").isNotNull(),
-               F.array(entry("pool", -1), entry("used", 1))).alias("entries"))
+               F.array(_entry("pool", F.lit(-1)), _entry("used", F.lit(1)))).alias("entries"))
+
+
+def agreement_rollover(txns: DataFrame, accounts: DataFrame, grants: DataFrame, end, first_id: int) -> DataFrame:
+    """Transactions that expire unused credits when agreements end and grant those of the next ones.
+
+    ``grants`` holds ``(customer_id, amount_microcredits)`` of the agreements that start at ``end``.
+    Only customers with a liabilities and a credit_pool account take part; the lowest id of each is
+    used. What is left in all of a customer's pools up to ``end`` expires. Grants dated ``end`` do not
+    count as left over, and a customer who has one gets no other, so a repeated rollover adds nothing.
+    """
+    at = periods.as_timestamp(end)
+    starts_now = (F.col("type") == "iaa_pop_start") & F.col("occurred_at").eqNullSafe(at)
+    pair = accounts.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min(F.when(F.col("type") == CREDIT_POOL, F.col("id"))).alias("pool"),
+        F.min(F.when(F.col("type") == LIABILITIES, F.col("id"))).alias("liability")).dropna()
+    pools = broadcast_if_small(accounts.filter(F.col("type") == CREDIT_POOL).select(
+        F.col("id").alias("account_id"), "customer_id"))
+    until = txns.filter((F.col("occurred_at").isNull() | (F.col("occurred_at") <= at)) & ~starts_now)
+    left = entries(until).drop("customer_id").join(pools, "account_id").groupBy("customer_id").agg(
+        F.sum(F.col("amount_microcredits") * F.col("direction")).alias("amount"))
+    granted = grants.groupBy("customer_id").agg(F.sum("amount_microcredits").alias("amount")).join(
+        txns.filter(starts_now).select("customer_id"), "customer_id", "left_anti")
+    expired = left.select("customer_id", "amount", F.lit("iaa_pop_end").alias("type"), F.lit(-1).alias("direction"),
+                          F.lit("Unused credits expired").alias("description"))
+    renewed = granted.select("customer_id", "amount", F.lit("iaa_pop_start"), F.lit(1), F.lit("Credits granted"))
+    new = numbered(expired.union(renewed).filter(F.col("amount") > 0).join(pair, "customer_id"), "customer_id", "type",
+                   first=first_id)
+    return new.select("id", at.alias("occurred_at"), "description", "type", "customer_id", F.array(
+        _entry("pool", F.col("direction")), _entry("liability", -F.col("direction"))).alias("entries"))
 
 
 def account_types(spark) -> DataFrame:

@@ -80,19 +80,13 @@ class UnbalancedLedger(RuntimeError):
     pass
 
 
-def close_month_run(store: StoredTables, as_of, out_folder: str, zone: str = periods.BUSINESS_ZONE) -> DataFrame:
-    """Price and post one month as a unit; returns the new transactions (possibly none).
+def next_transaction_id(txns: DataFrame) -> int:
+    return (txns.agg(F.max("id")).first()[0] or 0) + 1
 
-    Writes the priced facts, then the new ``usage_post`` transactions in one
-    ledger append. The write is refused when a customer lacks a credit_pool
-    or credits_used account or when any new transaction does not balance.
-    """
-    spark = store.spark
-    priced, _ = price_period(spark, store, as_of, out_folder, zone)
-    totals = ledger.customer_period_totals(priced, store.usage_resource, store.cf_org)
-    postings = ledger.usage_postings(totals, store.ledger_txn, as_of, zone)
-    max_id = store.ledger_txn.agg(F.max("id")).first()[0] or 0
-    txns = ledger.usage_transactions(postings, store.ledger_account, max_id + 1)
+
+def append_transactions(txns: DataFrame, out_folder: str) -> DataFrame:
+    """Write new transactions with their entries and finish the run; refuse them all if one is unsound."""
+    spark = txns.sparkSession
     # Both gates are row checks (a transaction holds its entries), observed
     # while the pending transactions are staged.
     gates = Observation("posting")
@@ -110,6 +104,21 @@ def close_month_run(store: StoredTables, as_of, out_folder: str, zone: str = per
     return pending
 
 
+def close_month_run(store: StoredTables, as_of, out_folder: str, zone: str = periods.BUSINESS_ZONE) -> DataFrame:
+    """Price and post one month as a unit; returns the new transactions (possibly none).
+
+    Writes the priced facts, then the new ``usage_post`` transactions in one
+    ledger append. The write is refused when a customer lacks a credit_pool
+    or credits_used account or when any new transaction does not balance.
+    """
+    spark = store.spark
+    priced, _ = price_period(spark, store, as_of, out_folder, zone)
+    totals = ledger.customer_period_totals(priced, store.usage_resource, store.cf_org)
+    postings = ledger.usage_postings(totals, store.ledger_txn, as_of, zone)
+    txns = ledger.usage_transactions(postings, store.ledger_account, next_transaction_id(store.ledger_txn))
+    return append_transactions(txns, out_folder)
+
+
 def close_month(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) -> DataFrame:
     """Monthly close of the month before ``as_of`` into a fresh run folder."""
     out = new_run_dir(spark, "close")
@@ -146,8 +155,21 @@ def ledger_entries(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) -> Dat
     """The entries a close of the month before ``as_of`` would append (nothing written)."""
     t = Tables(spark, folder)
     postings = ledger.usage_postings(_period_totals(t, as_of), t.ledger_txn, as_of)
-    max_id = t.ledger_txn.agg(F.max("id")).first()[0] or 0
-    return ledger.posted_entries(ledger.usage_transactions(postings, t.ledger_account, max_id + 1))
+    return ledger.posted_entries(
+        ledger.usage_transactions(postings, t.ledger_account, next_transaction_id(t.ledger_txn)))
+
+
+def agreement_rollover(spark: SparkSession, folder: str, grants: DataFrame, end, runs: tuple[str, ...] = (),
+                       out: str | None = None) -> DataFrame:
+    """Expire credits left at the end of the agreements and grant those of the next; returns what was appended.
+
+    ``runs`` are the folders of earlier runs, oldest first: what they have rolled over stays as it is.
+    """
+    store = StoredTables(spark, [folder, *runs])
+    txns = ledger.agreement_rollover(store.ledger_txn, store.ledger_account, grants, end,
+                                     next_transaction_id(store.ledger_txn))
+    return append_transactions(txns, out or new_run_dir(spark, "rollover")).select(
+        "customer_id", "type", "occurred_at", "entries")
 
 
 def customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
