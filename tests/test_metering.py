@@ -1,8 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from usagebook.operators.recording import UUID_PATTERN
 from usagebook.plans import metering
 from usagebook.plans.reference_sql import reference_sql
+from usagebook.sources.store import StoredTables
+from usagebook.sources.tables import Tables, new_run_dir
 
 JOBS = [
     "inventory_scan", "app_memory_usage", "service_instance_usage", "usage_attribution", "reading_union",
@@ -14,3 +18,24 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS)
 def test_matches_reference_sql(spark, folder, job):
     assert_same_rows(getattr(metering, job)(spark, folder), reference_sql(job), folder)
+
+
+def test_screening_keeps_rejected_rows_apart(spark, root):
+    out = new_run_dir(spark, "test-screening")
+    rows = metering.observation_screen(spark, f"{root}/odd", out)
+    rejected = spark.read.parquet(f"{out}/quarantine.parquet")
+    assert rejected.count() == rows.where("reason is not null").count() > 0
+
+
+def test_changed_resources_bring_their_orgs_and_kinds(spark, root):
+    """Every plan and well-formed org of a changed resource is stored afterwards, and none twice."""
+    folder, out = f"{root}/sf0.01", new_run_dir(spark, "test-resources")
+    metering.upsert_resources(spark, folder, out)
+    before, after = StoredTables(spark, [folder]), StoredTables(spark, [folder, out])
+    orgs = after.cf_org.select("id")
+    assert orgs.distinct().count() == orgs.count() >= before.cf_org.count()
+    named = after.usage_resource.where(F.col("cf_org_id").rlike(UUID_PATTERN)).select(F.lower("cf_org_id").alias("id"))
+    changed = metering.latest_instance_changes(Tables(spark, folder).service_instance_snap)
+    assert named.join(changed.select(F.lower("cf_org_id").alias("id")), "id", "left_semi").join(orgs, "id", "left_anti").count() == 0
+    kinds = before.usage_resource.select("meter", F.col("kind_natural_id").alias("natural_id")).union(after.resource_kind.select("meter", "natural_id"))
+    assert changed.selectExpr("meter", "kind_natural_id as natural_id").join(kinds, ["meter", "natural_id"], "left_anti").count() == 0

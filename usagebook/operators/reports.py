@@ -14,7 +14,7 @@ the much smaller node table and expands the rollup.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from usagebook.functions import money, paths, periods
@@ -197,3 +197,11 @@ def usage_tree(rollup: DataFrame) -> DataFrame:
 def customer_search(customers: DataFrame, pattern: str) -> DataFrame:
     """Customers whose name matches ``pattern`` anywhere, case-insensitively."""
     return customers.filter(F.col("name").rlike("(?i)" + pattern))
+
+
+def one_customer(customers: DataFrame, pattern: str) -> Row:
+    """The customer whose name matches ``pattern``; an error if there is none or more than one."""
+    found = customer_search(customers, pattern).orderBy("name", "id").limit(2).collect()
+    if len(found) != 1:
+        raise LookupError(f"{'several customers match' if found else 'no customer matches'} {pattern!r}")
+    return found[0]

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagebook.operators import meters, recording
+from usagebook.plans.recording import write_screened
 from usagebook.sources import inventory
-from usagebook.sources.tables import Tables
+from usagebook.sources.store import finish_run, read_written, write_table
+from usagebook.sources.tables import Tables, new_run_dir
 
 
 def inventory_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,12 +45,13 @@ def build_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return meters.build_nodes(t.app_snap, t.process_snap, t.service_instance_snap, t.cf_org)
 
 
-def observation_screen(spark: SparkSession, folder: str) -> DataFrame:
-    return recording.observation_screen(reading_union(spark, folder))
+def observation_screen(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All observations with their verdict; the rejected ones are also written to ``quarantine``."""
+    return write_screened(recording.observation_screen(reading_union(spark, folder)), out or new_run_dir(spark, "screening"))
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return recording.accepted(observation_screen(spark, folder))
+    return recording.accepted(recording.observation_screen(reading_union(spark, folder)))
 
 
 def hourly_reading_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +86,16 @@ def latest_instance_changes(instances: DataFrame) -> DataFrame:
     )
 
 
-def upsert_resources(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return recording.upsert_resources(t.usage_resource, latest_instance_changes(t.service_instance_snap))
+def upsert_resources(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Resources with the newest listing's plans and orgs; writes them and the orgs and kinds that are new."""
+    t, out = Tables(spark, folder), out or new_run_dir(spark, "resources")
+    changes = latest_instance_changes(t.service_instance_snap)
+    seen = changes.select("meter", "kind_natural_id", F.lower("cf_org_id").alias("org_id"))
+    write_table(recording.discover_orgs(seen.filter(F.col("org_id").rlike(recording.UUID_PATTERN)), t.cf_org), out, "cf_org")
+    write_table(recording.discover_kinds(seen, t.usage_resource), out, "resource_kind")
+    write_table(recording.upsert_resources(t.usage_resource, changes), out, "usage_resource", replaces=True)
+    finish_run(spark, out)
+    return read_written(spark, out, "usage_resource")
 
 
 def upsert_nodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,17 @@ def _winning_rows(listings: list[DataFrame], winners: DataFrame) -> list[DataFra
     return [df.filter(in_range).join(keep, "snapshot_ts", "left_semi") for df in listings]
 
 
+def write_screened(screened: DataFrame, out_folder: str) -> DataFrame:
+    """Store screened observations, which later steps then read, and the rejected ones apart; log how many these are."""
+    write_table(screened, out_folder, "screened_batch")
+    batch = read_written(screened.sparkSession, out_folder, "screened_batch")
+    write_table(batch.filter(~F.col("accepted")), out_folder, "quarantine")
+    for row in batch.groupBy("reason").count().collect():
+        if row["reason"] is not None:
+            log.warning("screening: %d observations rejected as %s", row["count"], row["reason"])
+    return batch
+
+
 def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame, instances: DataFrame,
                      out_folder: str, claim_listings: str = "all") -> DataFrame:
     """Record the winning snapshot of every free hour into ``out_folder``.
@@ -81,14 +92,7 @@ def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame,
     details = [meters.app_usage_detail(apps, processes), meters.service_usage_detail(instances)]
     screened = recording.observation_screen(meters.reading_union(details, store.cf_org))
 
-    # Materialise the hour's screened batch once: every later step reads it.
-    write_table(screened, out_folder, "screened_batch")
-    batch = read_written(spark, out_folder, "screened_batch")
-
-    write_table(batch.filter(~F.col("accepted")), out_folder, "quarantine")
-    for row in batch.groupBy("reason").count().collect():
-        if row["reason"] is not None:
-            log.warning("screening: %d observations rejected as %s", row["count"], row["reason"])
+    batch = write_screened(screened, out_folder)
     acc = recording.accepted(batch)
 
     # Dimensions first.
