@@ -14,11 +14,21 @@ from usagebook.llm.jobs import tokenizer_file
 from usagebook.llm.tables import prepare_text_session, read, written
 
 
+# A text stays if one language is more likely than all others together.
+LEAST_LANGUAGE_SCORE = 0.5
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; null texts and texts without any letter go."""
+    """Documents in a language; null texts, texts without any letter and texts unlike every known language go.
+
+    If no document names its language there is nothing to compare with, and every text with a letter stays.
+    """
     prepare_text_session(spark)
-    found = language_id.language("text", language_id.learn(docs), docs)
-    return docs.where(found["lang_pred"] != language_id.UNKNOWN)
+    network = language_id.learn(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.language("text", network, docs)
+    return docs.where((found["lang_pred"] != language_id.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from tests.llm.texts import documents
 from usagebook.llm.tables import read
 
@@ -28,5 +30,19 @@ def test_stages_keep_and_drop_what_they_should(spark, tmp_path):
     assert {x.doc_id for x in corpus_pipeline.run(spark, folder).collect()} == set(left["near duplicates"])
 
 
+def test_texts_stay_when_no_language_is_named(spark, tmp_path):
+    docs = documents(spark, ["Some words.", "日本語", "12 34", None]).selectExpr("doc_id", "text", "string(null) as lang", "source", "n_chars")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {0, 1}
+
+
+def test_texts_unlike_every_language_go_and_held_out_ones_stay(spark, tmp_path):
+    docs = read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
+    # Made up: letters and numbers in turn, which is no language.
+    other = documents(spark, ["a 1 2 3 4 5 6 " * 60], 1_000_000).withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.known_language(spark, docs.select(other.columns).union(other), str(tmp_path))
+    want = docs.where(F.col("text").rlike(r"\p{L}"))
+    assert {r.doc_id for r in left.select("doc_id").collect()} == {r.doc_id for r in want.select("doc_id").collect()}
+
+
 def test_runs_on_odd_tables(spark):
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).count() > 0
