@@ -43,7 +43,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     prepare_text_session(spark)
     cut = line_dedup.remove_repeated_passages(docs)
     changed = F.col("removed_lines") > 0
-    left = cut.where(~changed | (F.trim("text") != ""))
+    left = cut.where(~changed | F.col("text").rlike(r"[^\s\p{Z}\x1c-\x1f\x85]"))
     return left.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 

@@ -44,5 +44,12 @@ def test_texts_unlike_every_language_go_and_held_out_ones_stay(spark, tmp_path):
     assert {r.doc_id for r in left.select("doc_id").collect()} == {r.doc_id for r in want.select("doc_id").collect()}
 
 
+def test_copies_with_blank_lines_leave_nothing(spark, tmp_path):
+    text = "\n\n".join(" ".join(f"{part}{i}" for i in range(60)) for part in ("one", "two", "three"))
+    texts = [text, text, f"\n\n{text}\n \n\u00a0\n", "\n"]
+    left = corpus_pipeline.without_repeated_passages(spark, documents(spark, texts), str(tmp_path))
+    assert {r.doc_id: r.text for r in left.collect()} == {0: text, 3: "\n"}
+
+
 def test_runs_on_odd_tables(spark):
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).count() > 0
