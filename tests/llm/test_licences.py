@@ -8,6 +8,28 @@ from usagebook.llm import licences
 FOLDER = resources.files("usagebook.llm").joinpath("licence_texts")
 
 
+LONG = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+
+
+def test_long_texts_with_and_without_what_follows_the_terms(spark):
+    texts = [FOLDER.joinpath(f"{name}.txt").read_text() for name in LONG]
+    bare = [t.split("END OF TERMS AND CONDITIONS")[0].replace("https:", "http:") for t in texts]
+    got = licences.scan_licences(documents(spark, texts + bare), licences.known_licences(spark)).where("line = 0").collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == list(enumerate(LONG + LONG))
+
+
+def test_headers_and_identifiers(spark):
+    gnu = ("# This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+           "# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.")
+    texts = ['x\n * Licensed under the Apache License, Version 2.0 (the "License");\n * you may not use this file except in compliance',
+             gnu.format("program", ":", "General Public License", ",", "3"), gnu.format("library", ";", "Lesser General Public License", ";", "2.1"),
+             "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not */",
+             "// SPDX-License-Identifier: BSD-3-Clause\ncode", "SPDX-License-Identifier: LGPL-2.1-or-later", "This is free software you can use."]
+    got = licences.scan_licences(documents(spark, texts), licences.known_licences(spark)).collect()
+    assert sorted(map(tuple, got)) == [(0, 2, "Apache-2.0"), (1, 1, "GPL-3.0"), (2, 1, "LGPL-2.1"), (3, 1, "MPL-2.0"),
+                                       (4, 1, "BSD-3-Clause"), (5, 0, "LGPL-2.1")]
+
+
 @pytest.mark.parametrize("name", ["MIT", "BSD-3-Clause", "ISC"])
 def test_whole_texts_in_any_form(spark, name):
     text = FOLDER.joinpath(f"{name}.txt").read_text()
