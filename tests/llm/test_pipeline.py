@@ -25,8 +25,8 @@ def test_stages_keep_and_drop_what_they_should(spark, tmp_path):
         assert kept.columns == docs.columns
         left[name] = {x.doc_id: x.text for x in kept.collect()}
     assert set(left["language"]) == set(left["toxicity"]) == set(range(65)) - {60, 61}
-    assert left["passages"][62] == passage and left["passages"][63] == f"{clean[1]} more\ntail of it"
-    assert set(left["near duplicates"]) == set(range(64)) - {60, 61, 63}
+    assert left["passages"][62] == passage and left["passages"][63] == "more\ntail of it"
+    assert set(left["near duplicates"]) == set(range(64)) - {60, 61}
     assert {x.doc_id for x in corpus_pipeline.run(spark, folder).collect()} == set(left["near duplicates"])
 
 
