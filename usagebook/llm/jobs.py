@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagebook.llm import (byte_pairs, embedding_duplicates, language_id, licences, line_dedup, near_duplicates,
-                           nearest_vectors, packing, token_counts, toxicity)
+from usagebook.llm import (byte_pairs, embedding_duplicates, language_id, licences, line_dedup, manifest, near_duplicates,
+                           nearest_vectors, packing, token_counts, toxicity, whitening, word_pairs)
 from usagebook.llm.tables import read
 
 
@@ -70,3 +70,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 50 words or more that an earlier one has."""
     return line_dedup.remove_repeated_passages(read(spark, folder, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in a manifest of the table, with every seventh one altered to see that its proof fails."""
+    return manifest.verify_documents(read(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest components of each embedding, whitened."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
+
+
+def word_encoding_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's ids in the vocabulary of lower-case words, and of the text they decode to."""
+    return word_pairs.round_trip_digests(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))

@@ -145,7 +145,7 @@ def _cut_contractions(codes: np.ndarray, first: np.ndarray, begin: np.ndarray) -
     begin[after[after < n]] = True
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_of_symbol() -> dict[str, int]:
     """The bytes that the printable symbols of a byte-level vocabulary file stand for."""
     shown = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAC + 1), *range(0xAE, 0xFF + 1)]
     hidden = [b for b in range(256) if b not in shown]
@@ -164,7 +164,7 @@ def load_encoding(path: str) -> tiktoken.Encoding:
         with open(path, encoding="utf-8") as f:
             stored = json.load(f)
         special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        symbols = _byte_of_symbol()
+        symbols = byte_of_symbol()
         ranks = {bytes(symbols[c] for c in piece): i for piece, i in stored["model"]["vocab"].items()
                  if piece not in special}
     else:
