@@ -51,5 +51,29 @@ def test_copies_with_blank_lines_leave_nothing(spark, tmp_path):
     assert {r.doc_id: r.text for r in left.collect()} == {0: text, 3: "\n"}
 
 
+def test_one_row_stays_of_each_document(spark, tmp_path):
+    docs = documents(spark, ["one two three four five six", "seven eight"])
+    rows = docs.union(docs).union(docs.selectExpr("null", "concat(text, ' more')", "lang", "source", "n_chars")).union(
+        docs.selectExpr("null", "concat(text, ' more')", "lang", "source", "n_chars"))
+    left = corpus_pipeline.one_of_each_group(spark, rows, str(tmp_path)).collect()
+    assert sorted((r.doc_id if r.doc_id is not None else -1, r.text) for r in left) == [
+        (-1, "one two three four five six more"), (-1, "seven eight more"), (0, "one two three four five six"), (1, "seven eight")]
+
+
+def test_texts_in_two_languages_stay(spark, tmp_path):
+    docs = read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
+    some = {r.lang: r.text for r in docs.where("length(text) > 1500").select("lang", F.substring("text", 1, 1500).alias("text")).collect()}
+    texts = [f"{some[a]}\n{some[b]}" for a in some for b in some if None not in (a, b) and a < b]
+    mixed = documents(spark, texts, 1_000_000).withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.known_language(spark, docs.select(mixed.columns).union(mixed), str(tmp_path))
+    assert left.where("doc_id >= 1000000").count() == len(texts) > 0
+
+
+def test_no_documents_give_no_sequences(spark, tmp_path):
+    documents(spark, ["x"]).where("false").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 def test_runs_on_odd_tables(spark):
     assert corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).count() > 0

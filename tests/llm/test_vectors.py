@@ -67,3 +67,12 @@ def test_empty_and_tiny_tables(spark):
     few = spark.createDataFrame([(50, [1.0, 0.0], 0, 0, 0), (7, [1.0, 0.0], 0, 0, 0), (8, [0.0, 1.0], 0, 0, 0)], VECTORS)
     assert [tuple(r) for r in nearest_vectors.search(few, F.col("vec_id") == 50).orderBy("rank").collect()] == [
         (50, 1, 7, 65536), (50, 2, 8, 0)]
+
+
+def test_repeated_rows_and_rarer_lengths(spark):
+    rows = [(50, [1.0, 0.0])] * 3 + [(7, [1.0, 0.0]), (8, [0.0, 1.0])] + [(50 + i, [1.0, 2.0, 3.0]) for i in (1, 2)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest_vectors.search(vectors, F.col("vec_id").isin(7, 51))
+    assert sorted(map(tuple, got.collect())) == [(7, 1, 50, 65536), (7, 2, 8, 0), (51, 1, 52, 14 * 65536)]
+    links = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates.link_embeddings(vectors).collect()}
+    assert links == {50: (3, 7), 7: (3, 7), 8: (0, 8), 51: (1, 51), 52: (1, 51)}

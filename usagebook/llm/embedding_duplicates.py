@@ -8,6 +8,8 @@ is dropped if no two of their members can be close enough, and counted whole if
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from usagebook.llm.components import connected, spanning_links
 from usagebook.llm.tables import written
-from usagebook.llm.vectors import matrix, nearest, pivots, usable
+from usagebook.llm.vectors import matrix, nearest, pivots, same_length, usable
 
 BLOCK = 4096
 RADII = (0.5, 0.25, 0.125)
@@ -186,11 +188,21 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
 
     ``n_links`` counts the other vectors with a cosine of at least ``threshold``, ``component_id`` is
     the smallest id that links lead to, the vector's own included, and ``kept`` marks that vector.
-    Vectors that are null, empty, zero, of another length than most, or that hold a null or
-    non-finite component link with nothing, nor do rows with a null id. Rows that share id and
-    vector count as copies of each other. Other columns are not read.
+    Vectors that are null, empty, zero, or that hold a null or non-finite component link with nothing,
+    nor do rows with a null id. Vectors are compared with those of their own length. Rows that share
+    id and vector count as copies of each other. Other columns are not read.
     """
     good = usable(vectors).where(F.exists("embedding", lambda x: x != 0)).withColumn("embedding", F.col("embedding").cast("array<float>"))
+    linked = functools.reduce(DataFrame.unionByName, [_linked(v, threshold) for v in same_length(good)])
+    each = linked.groupBy("vec_id").agg(F.max("n").alias("n"), F.min("component").alias("component"))
+    own = F.col("vec_id")
+    return vectors.select("vec_id").join(each, "vec_id", "left").select(
+        own, F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", own).cast("long").alias("component_id"),
+        F.coalesce(F.col("component") == own, F.lit(True)).alias("kept"))
+
+
+def _linked(good: DataFrame, threshold: float) -> DataFrame:
+    """``vec_id, n, component`` for vectors of one length, as ``link_embeddings`` counts them."""
     # Equal vectors are compared once.
     key = F.xxhash64("embedding", F.lit(1))
     same = written(good.groupBy(key.alias("key"), "embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")),
@@ -214,9 +226,4 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     distinct = same.join(links, same.vec_id == links.a, "left").join(groups, same.vec_id == groups.node, "left").select(
         "key", F.col("vec_id").alias("first"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n"),
         F.coalesce("component", "vec_id").alias("component"))
-    each = good.select("vec_id", key.alias("key")).join(distinct, "key").groupBy("vec_id").agg(
-        F.max("n").alias("n"), F.min("component").alias("component"))
-    own = F.col("vec_id")
-    return vectors.select("vec_id").join(each, "vec_id", "left").select(
-        own, F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", own).cast("long").alias("component_id"),
-        F.coalesce(F.col("component") == own, F.lit(True)).alias("kept"))
+    return good.select("vec_id", key.alias("key")).join(distinct, "key").select("vec_id", "n", "component")

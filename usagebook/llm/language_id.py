@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagebook.llm.tables import drawn, held_out
+from usagebook.llm.tables import drawn_evenly, held_out
 from usagebook.llm.toxicity import parts
 
 WINDOW = 256
@@ -65,17 +65,22 @@ class Network:
                 np.maximum(top, sums, out=top)
         return np.concatenate(best, axis=1)
 
-    def probabilities(self, texts: list[str]) -> np.ndarray:
-        """One row of language probabilities per text: the mean over its windows."""
+    def probabilities(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One row of language probabilities per text: the mean over its windows.
+
+        Also the mean of each window's highest probability, which is high for a text in several languages.
+        """
         rows, owner = windows_of(texts)
-        out = np.zeros((len(texts), len(self.languages)))
+        out, best = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for a in range(0, len(rows), 1024):
             p = softmax(self.pooled(rows[a:a + 1024]) @ self.output + self.bias)
             # A last window that is mostly empty says little.
             p *= (rows[a:a + 1024] != 0).sum(1, keepdims=True)
             for k in range(p.shape[1]):
                 out[:, k] += np.bincount(owner[a:a + 1024], weights=p[:, k], minlength=len(texts))
-        return out / np.maximum(out.sum(1, keepdims=True), 1e-12)
+            best += np.bincount(owner[a:a + 1024], weights=p.max(1), minlength=len(texts))
+        total = np.maximum(out.sum(1), 1e-12)
+        return out / total[:, None], best / total
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -125,32 +130,34 @@ def train(texts: list[str], languages: list[str], passes: int = 8, rate: float =
 
 
 def learn(docs: DataFrame, sample: int = 4_000, characters: int = 600) -> Network | None:
-    """Train on one passage each of at most ``sample`` labelled documents, drawn evenly by a hash.
+    """Train on one passage each of about ``sample`` labelled documents, as evenly from all languages as these allow.
 
     The passage starts anywhere in the document. Held-out documents and rows with a null text or
     language teach nothing; without any labelled row there is no network.
     """
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - characters, F.lit(1))) + 1
     labelled = docs.select("doc_id", "text", "lang").where(~held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    known = drawn(labelled, sample, "doc_id").select(
-        F.col("text").substr(start.cast("int"), F.lit(characters)).alias("text"), "lang").toArrow()
+    known = drawn_evenly(labelled, sample, "doc_id", "lang").select(
+        F.col("text").substr(start.cast("int"), F.lit(characters)).alias("text"), "lang").toArrow().sort_by(
+        [("lang", "ascending"), ("text", "ascending")])
     return train(known["text"].to_pylist(), known["lang"].to_pylist()) if len(known) else None
 
 
 def language(text: str, network: Network | None, docs: DataFrame) -> Column:
-    """A struct of ``lang_pred`` and ``score`` for a text column."""
+    """A struct of ``lang_pred``, its ``score``, and ``certainty``, how clear the language is place by place."""
     sent = docs.sparkSession.sparkContext.broadcast(network)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, certainty double")
     def predict(column: pd.Series) -> pd.DataFrame:
-        net, names, scores = sent.value, [], []
+        net, names, scores, certain = sent.value, [], [], []
         for texts in parts(column.fillna("").tolist()):
-            p = net.probabilities(texts) if net else np.zeros((len(texts), 1))
+            p, best = net.probabilities(texts) if net else (np.zeros((len(texts), 1)), np.zeros(len(texts)))
+            certain += best.tolist()
             for t, k, s in zip(texts, p.argmax(1), p.max(1)):
                 known = net is not None and _LETTER.search(t) is not None
                 names.append(net.languages[k] if known else UNKNOWN)
                 scores.append(float(min(s, 1.0)) if known else 0.0)
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+        return pd.DataFrame({"lang_pred": names, "score": scores, "certainty": certain})
 
     return predict(F.col(text))
 

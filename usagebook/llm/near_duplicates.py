@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from usagebook.llm.components import connected, spanning_links
 from usagebook.llm.pretokens import hash_spans
-from usagebook.llm.tables import text_slices, texts_of, written
+from usagebook.llm.tables import FEWER_CHARACTERS, text_slices, texts_of, written
 from usagebook.llm.words import joined_keys, mixed, shingles_of, words_of
 
 BANDS, ROWS = 24, 5  # at similarity 0.8 a pair shares no band once in 13,000 times
-BLOCK = 256
+# Texts are compared in blocks of about so many, and fewer if they have more words than this together.
+BLOCK, WORDS = 256, 200_000
 _UNIT = 2.0 ** -53
 
 
@@ -118,9 +119,9 @@ def similar_pairs(s: Shingles, texts: int, threshold: float) -> tuple[np.ndarray
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, a 128-bit key of the document's words, and the keys of its bands."""
+    """``doc_id``, a 128-bit key of the document's words, their number, and the keys of its bands."""
     def sketch(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, at_once=FEWER_CHARACTERS):
             texts = texts_of(batch)
             w = words_of(texts)
             ends = np.searchsorted(w.text, np.arange(len(texts)), side="right")
@@ -131,18 +132,18 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()),
                                              pa.array(bands.reshape(-1).view(np.int64)))
             keys = [hash_spans(k, begins, ends).view(np.int64) for k in (w.key, mixed(w.key, 7))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys[0]), pa.array(keys[1]), lists],
-                                             ["doc_id", "k1", "k2", "bands"]).filter(pa.array(ends > begins))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys[0]), pa.array(keys[1]), pa.array(ends - begins), lists],
+                                             ["doc_id", "k1", "k2", "words", "bands"]).filter(pa.array(ends > begins))
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    return rows.mapInArrow(sketch, "doc_id long, k1 long, k2 long, bands array<long>")
+    return rows.mapInArrow(sketch, "doc_id long, k1 long, k2 long, words long, bands array<long>")
 
 
 def _links(docs: DataFrame, members: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Links within each group of ``members(leader, doc_id)``, enough to connect all similar texts of it."""
-    total = members.count()
-    parts = max(1, total // 500)
-    blocks = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    """Links within each group of ``members(leader, doc_id, words)``, enough to connect all similar texts of it."""
+    total, words = members.agg(F.count(F.lit(1)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    parts = max(1, total // (2 * BLOCK), words // WORDS)
+    blocks = members.groupBy("leader").agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("words") / WORDS)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     placed = members.join(blocks, "leader").withColumn("block", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or block != other")
@@ -180,13 +181,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> D
     its group. Other columns are not read.
     """
     sketches = written(_sketches(docs, size), "sketches")
-    texts = sketches.groupBy("k1", "k2").agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands"))
+    texts = sketches.groupBy("k1", "k2").agg(F.min("doc_id").alias("class_id"), F.first("words").alias("words"), F.first("bands").alias("bands"))
     texts = written(texts, "texts")
-    buckets = texts.select(F.col("class_id").alias("doc_id"), F.explode("bands").alias("band"))
+    buckets = texts.select(F.col("class_id").alias("doc_id"), "words", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = written(buckets.join(leaders, "band").select("leader", "doc_id").distinct(), "candidates")
+    members = written(buckets.join(leaders, "band").select("leader", "doc_id", "words").distinct(), "candidates")
     groups = connected(_links(docs, members, size, threshold))
-    classes = sketches.select("doc_id", "k1", "k2").join(texts.drop("bands"), ["k1", "k2"]).groupBy("doc_id").agg(
+    classes = sketches.select("doc_id", "k1", "k2").join(texts.drop("bands", "words"), ["k1", "k2"]).groupBy("doc_id").agg(
         F.min("class_id").alias("class_id"))
     found = classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", "class_id", F.coalesce("component", "class_id").alias("group_id"))

@@ -8,13 +8,15 @@ one query cell against one part of the data, and the best of all tasks are merge
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagebook.llm.tables import written
-from usagebook.llm.vectors import matrix, nearest, pivots, usable
+from usagebook.llm.vectors import matrix, nearest, pivots, same_length, usable
 
 PER_CELL = 16_384
 PART = 8_192
@@ -66,12 +68,17 @@ def search(vectors: DataFrame, is_query, best: int = 5, scale: int = 256) -> Dat
     """``query_id, rank, vec_id, score``: the ``best`` other rows for each row where ``is_query`` holds.
 
     The score is the inner product of the vectors after turning each component x into
-    floor(``scale`` * x); ties go to the smaller id. Vectors that are null, empty, of another length
-    than most, or that hold a null or non-finite component take no part, nor do rows with a null id.
-    Rows that share an id are not matched with each other. Other columns are not read.
+    floor(``scale`` * x); ties go to the smaller id. Vectors that are null, empty, or that hold a null
+    or non-finite component take no part, nor do rows with a null id. Vectors are compared with those
+    of their own length. Rows equal in id and vector are one, and rows that share an id are not
+    matched with each other. Other columns are not read.
     """
-    spark = vectors.sparkSession
-    good = usable(vectors)
+    good = usable(vectors).dropDuplicates(["vec_id", "embedding"])
+    return functools.reduce(DataFrame.unionByName, [_search(v, is_query, best, scale) for v in same_length(good)])
+
+
+def _search(good: DataFrame, is_query, best: int, scale: int) -> DataFrame:
+    spark = good.sparkSession
     centres = np.floor(scale * pivots(good, good.count(), PER_CELL))
     sent = spark.sparkContext.broadcast(centres)
 

@@ -39,14 +39,22 @@ def character_classes() -> np.ndarray:
     return out
 
 
+# Powers for so many characters are kept by a worker; longer texts get theirs anew.
+POWERS_KEPT = 1 << 19
+
+
 @functools.cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(POWERS_KEPT)
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.cumprod(np.full(size, _BASE)), np.cumprod(np.full(size, _INVERSE)))
 
 
 def _powers_for(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse for at least ``size`` characters."""
-    return _powers(max(1 << 16, 1 << (size - 1).bit_length()))
+    return _kept_powers() if size <= POWERS_KEPT else _powers(size)
 
 
 @dataclass

@@ -14,6 +14,8 @@ from usagebook.sources.tables import new_run_dir, table_path
 
 # Characters of text that are worked on at once. One longer text is a piece of its own.
 CHARACTERS_AT_ONCE = 1 << 20
+# The same where arrays take many bytes for each character.
+FEWER_CHARACTERS = 1 << 18
 
 
 def prepare_text_session(spark: SparkSession) -> None:
@@ -81,6 +83,24 @@ def drawn(df: DataFrame, rows: int, key: str) -> DataFrame:
     return some.orderBy(h, key).limit(rows)
 
 
+def drawn_evenly(df: DataFrame, rows: int, key: str, group: str) -> DataFrame:
+    """About ``rows`` rows, as many of each ``group`` as the others' sizes allow, spread by a hash of their ``key``.
+
+    Small groups are taken whole. Only the groups' sizes reach the driver; beyond ``rows`` groups, the largest count.
+    """
+    scale = 1 << 40
+    sizes = df.groupBy(group).count().orderBy(F.desc("count"), group).limit(rows).collect()
+    left, shares = rows, {}
+    for i, r in enumerate(reversed(sizes)):  # the smallest first: what they leave goes to the others
+        wanted = left // (len(sizes) - i)
+        shares[r[group]] = int(scale * min(1, wanted / r["count"])) + 1
+        left -= min(wanted, r["count"])
+    if not shares:
+        return df.limit(0)
+    limits = df.sparkSession.createDataFrame(list(shares.items()), f"{group} {df.schema[group].dataType.simpleString()}, share long")
+    return df.join(F.broadcast(limits), group).where(F.pmod(F.xxhash64(key), F.lit(scale)) < F.col("share")).select(*df.columns)
+
+
 def held_out(id_column: str = "doc_id"):
     """True for the fifth of all rows that no classifier learns from."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagebook.llm.tables import drawn, held_out
+from usagebook.llm.tables import FEWER_CHARACTERS, drawn, held_out
 from usagebook.llm.words import joined_keys, mixed, words_of
 
 BITS = 22
@@ -103,7 +103,7 @@ def toxicity(text: str, model: Model, docs: DataFrame) -> Column:
     return score(F.col(text))
 
 
-def parts(texts: list[str], at_once: int = 1 << 20) -> list[list[str]]:
+def parts(texts: list[str], at_once: int = FEWER_CHARACTERS) -> list[list[str]]:
     """The texts in lists that together hold about ``at_once`` characters each."""
     ends = np.cumsum([len(t) for t in texts]) // at_once
     cuts = np.flatnonzero(np.diff(ends)) + 1

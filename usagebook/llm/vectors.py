@@ -13,13 +13,17 @@ MOST_CELLS = 1024
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id, embedding`` of vectors with finite components only and the length that most vectors have."""
+    """``vec_id, embedding`` of the vectors that have components, all of them finite."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    good = vectors.select(F.col("vec_id").cast("long"), "embedding").where(
+    return vectors.select(F.col("vec_id").cast("long"), "embedding").where(
         F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0) & finite)
-    # The number of different lengths is small; only the leading one is fetched.
-    lengths = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).limit(1).collect()
-    return good.where(F.size("embedding") == (lengths[0].n if lengths else 0))
+
+
+def same_length(vectors: DataFrame) -> list[DataFrame]:
+    """The vectors apart by their length, as only those of one length can be compared; an empty table gives one."""
+    length = F.size("embedding")
+    found = sorted(r.n for r in vectors.select(length.alias("n")).distinct().collect())
+    return [vectors.where(length == n) for n in found or [0]]
 
 
 def matrix(column: pd.Series) -> np.ndarray:
