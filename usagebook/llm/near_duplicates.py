@@ -87,8 +87,8 @@ def probability_jaccard(keys_a, weights_a, keys_b, weights_b) -> float:
     return float(np.sum(1 / (above[both] / a[both] + below[both] / b[both])))
 
 
-def similar_pairs(s: Shingles, texts: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a few texts with at least the given similarity."""
+def connecting_pairs(s: Shingles, texts: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a few texts with at least the given similarity, enough to connect all that such pairs connect."""
     column, uses = np.unique(s.key, return_inverse=True, return_counts=True)[1:]
     total = np.bincount(s.text, weights=s.weight, minlength=texts)
     size = np.bincount(s.text, minlength=texts)
@@ -111,11 +111,20 @@ def similar_pairs(s: Shingles, texts: int, threshold: float) -> tuple[np.ndarray
     common = np.rint(covered[a, b] * size[a])
     similar = np.where(plain[a] & plain[b], common / (size[a] + size[b] - common), -1.0)
     begins = np.searchsorted(s.text, np.arange(texts + 1))
-    for i in np.flatnonzero(similar < 0):
-        p, q = (slice(begins[t], begins[t + 1]) for t in (a[i], b[i]))
-        similar[i] = probability_jaccard(s.key[p], s.weight[p], s.key[q], s.weight[q])
-    linked = similar >= threshold - 1e-12
-    return a[linked], b[linked]
+    open_pairs = np.flatnonzero(similar < 0)
+    while True:
+        x, y = spanning_links(texts, *(side[similar >= threshold - 1e-12] for side in (a, b)))
+        group = np.arange(texts)
+        group[x] = y
+        open_pairs = open_pairs[group[a[open_pairs]] != group[b[open_pairs]]]
+        if not len(open_pairs):
+            return x, y
+        # One pair for each text at a time: near copies are connected after the first.
+        now = np.unique(b[open_pairs], return_index=True)[1]
+        for i in open_pairs[now]:
+            p, q = (slice(begins[t], begins[t + 1]) for t in (a[i], b[i]))
+            similar[i] = probability_jaccard(s.key[p], s.weight[p], s.key[q], s.weight[q])
+        open_pairs = np.delete(open_pairs, now)
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -156,8 +165,7 @@ def _links(docs: DataFrame, members: DataFrame, size: int, threshold: float) ->
         found = []
         for _, group in rows.groupby("leader"):
             ids, texts = group["doc_id"].to_numpy(), group["text"].tolist()
-            a, b = similar_pairs(weighted_shingles(texts, size), len(texts), threshold)
-            x, y = spanning_links(len(texts), a, b)
+            x, y = connecting_pairs(weighted_shingles(texts, size), len(texts), threshold)
             found.append(pd.DataFrame({"a": ids[x], "b": ids[y]}))
         return pd.concat(found)
 
