@@ -84,3 +84,81 @@ def test_later_losing_snapshot_keeps_winner_nodes(spark, root):
     assert sorted(nodes_a, key=repr) == sorted(nodes_b, key=repr)
     readings_b = spark.read.parquet(f"{run_b}/usage_reading.parquet")
     assert readings_b.filter(F.col("created_at") > F.lit(last)).count() == 0
+
+
+def made_up_listings(spark, rows):
+    """The three listings with one item each at the given ``(listing, snapshot, received)`` times, made up for the tests."""
+    from usagebook.sources import schemas
+
+    out = []
+    for name, schema in (("app", schemas.APP_SNAP), ("process", schemas.PROCESS_SNAP), ("service_instance", schemas.SERVICE_INSTANCE_SNAP)):
+        times = spark.createDataFrame([(s, r) for listing, s, r in rows if listing == name], "s string, r string")
+        values = {"snapshot_ts": "timestamp(s)", "received_at": "timestamp(r)", "guid": f"'{name}-1'", "name": "'x'", "state": "'STARTED'",
+                  "type": "'managed'" if name == "service_instance" else "'web'", "instances": "2L", "memory_in_mb": "64L", "disk_in_mb": "1L",
+                  "relationships": "named_struct('app', named_struct('data', named_struct('guid', 'app-1')))" if name == "process" else "null"}
+        out.append(times.selectExpr(*(f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in schema.fields)))
+    return out
+
+
+def test_a_snapshot_is_all_rows_of_the_three_listings(spark):
+    """The first snapshot has no apps, and of the third one the processes arrive first."""
+    from usagebook.operators.recording import hourly_reading_dedup
+    from usagebook.sources.inventory import snapshot_arrivals
+
+    listings = made_up_listings(spark, [
+        ("service_instance", "2025-05-01 10:05", "2025-05-01 10:06"), ("app", "2025-05-01 10:10", "2025-05-01 10:11"),
+        ("app", "2025-05-01 11:20", "2025-05-01 11:40"), ("process", "2025-05-01 11:20", "2025-05-01 11:21"),
+        ("app", "2025-05-01 11:10", "2025-05-01 11:30"), ("app", "2025-05-01 12:10", "2025-05-01 12:30")])
+    readings = spark.sql("select 1L as id, timestamp'2025-05-01 12:59:59' as created_at, false as periodic")
+    got = {str(r.snapshot_ts)[11:16]: r.accepted for r in hourly_reading_dedup(snapshot_arrivals(*listings), readings).collect()}
+    assert got == {"10:05": True, "10:10": False, "11:20": True, "11:10": False, "12:10": False}
+
+
+def test_overlapping_runs_record_an_hour_once(spark, root):
+    folder, claims = f"{root}/sf0.001", new_run_dir(spark, "test-claims")
+    # Neither run knows of the other's output, as if both had started at the same time.
+    first, second = new_run_dir(spark, "test-first"), new_run_dir(spark, "test-second")
+    assert recording.hourly_usage_recording(spark, folder, out=first, claims=claims).count() > 0
+    assert recording.hourly_usage_recording(spark, folder, out=second, claims=claims).isEmpty()
+
+
+def test_hours_of_a_dead_run_can_be_taken_over(spark):
+    from usagebook.sources.claims import HourClaims, HourTaken
+    from usagebook.sources.store import finish_run
+
+    folder, runs = new_run_dir(spark, "test-claims"), [new_run_dir(spark, "test-run") for _ in range(3)]
+    claims = HourClaims(spark, folder)
+    assert claims.take([1, 2], runs[0]) == [1, 2] and claims.take([2, 3], runs[1]) == [3]
+    finish_run(spark, runs[1])
+    assert HourClaims(spark, folder, lease=0).take([1, 3], runs[2]) == [1]
+    claims.check(runs[1])
+    claims.check(runs[2])
+    with pytest.raises(HourTaken):
+        claims.check(runs[0])
+
+
+def test_a_run_writes_only_changed_nodes(spark, root):
+    from pyspark.sql import functions as F
+    from usagebook.sources.store import finish_run, write_table
+
+    folder = f"{root}/sf0.001"
+    t, run = Tables(spark, folder), new_run_dir(spark, "test-nodes")
+    recording.hourly_usage_recording(spark, folder, out=run)
+    store = StoredTables(spark, [folder, run])
+    # An hour later everything is listed again, with one app renamed.
+    recorded = store.usage_reading.select(F.col("created_at").alias("snapshot_ts"))
+    last = t.app_snap.join(recorded, "snapshot_ts").agg(F.max("snapshot_ts")).first()[0]
+    later = F.col("snapshot_ts") + F.expr("INTERVAL 100 HOURS")
+    listed = [df.filter(F.col("snapshot_ts") == F.lit(last)).withColumn("snapshot_ts", later) for df in (t.app_snap, t.process_snap, t.service_instance_snap)]
+    one = listed[0].filter("space is not null and state = 'STARTED'").agg(F.min("guid")).first()[0]
+    first, second = new_run_dir(spark, "test-nodes"), new_run_dir(spark, "test-nodes")
+    recording.record_snapshots(store, *listed, first)
+    renamed = listed[0].withColumn("name", F.when(F.col("guid") == one, "renamed").otherwise(F.col("name")))
+    again = [df.withColumn("snapshot_ts", later) for df in (renamed, *listed[1:])]
+    store = store.with_run(first)
+    recording.record_snapshots(store, *again, second)
+    written = spark.read.parquet(f"{second}/resource_node.parquet").collect()
+    assert [(r.resource_natural_id, r.slug) for r in written] == [(one, "app_renamed")]
+    now, before = store.with_run(second).resource_node, store.resource_node
+    assert now.count() == before.count() == before.select("customer_id", "resource_natural_id").distinct().count()
+    assert now.exceptAll(before).count() == 1

@@ -76,3 +76,59 @@ def test_lateness_stream_matches_reference_sql(spark, folder):
     from tests.compare import assert_same_rows
     from usagebook.plans.reference_sql import reference_sql
     assert_same_rows(jobs.snapshot_lateness(spark, folder), reference_sql("snapshot_lateness"), folder)
+
+
+def test_recording_waits_for_listings_that_land_later(spark, root):
+    """Apps land one wave before processes, and these one before instances; the apps come in two files."""
+    folder = f"{root}/sf0.001"
+    t = Tables(spark, folder)
+    times = [r.snapshot_ts for r in t.app_snap.groupBy("snapshot_ts").agg(F.min("received_at").alias("r")).orderBy("r", "snapshot_ts").collect()]
+    half, landing, state = len(times) // 2, new_run_dir(spark, "landing"), new_run_dir(spark, "stream-state")
+    waves = [times[:half], times[half:]]
+
+    def land(name, rows, wave):
+        rows.coalesce(1).write.parquet(os.path.join(landing, f"{name}-{wave}.parquet"))
+
+    early = F.crc32("guid") % 2 == 0
+    for i in range(4):
+        for lag, name in enumerate(LISTINGS):
+            if 0 <= i - lag < 2:
+                rows = getattr(t, name).filter(F.col("snapshot_ts").isin(waves[i - lag]))
+                if name == "app_snap":
+                    land("app_snap-late", rows.filter(~early), i)
+                    rows = rows.filter(early)
+                land(name, rows, i)
+        out = jobs.run_recording_stream(spark, landing, [folder], state, patience=10 ** 9)
+        assert out.isEmpty() == (i < 2)
+    complete = t.app_snap.select("snapshot_ts").intersect(t.process_snap.select("snapshot_ts")).intersect(
+        t.service_instance_snap.select("snapshot_ts"))
+    assert complete.count() == len(times)
+    assert _same(out, recording.hourly_usage_recording(spark, folder))
+
+
+def test_a_missing_listing_is_not_waited_for_forever(spark):
+    from tests.test_recording import made_up_listings
+    from usagebook.streaming.jobs import undecided_hours
+
+    def rows(*times):
+        parts = [df.select(F.lit(name).alias("listing"), "snapshot_ts", "received_at")
+                 for name, df in zip(("app", "process", "service_instance"), made_up_listings(spark, times))]
+        return parts[0].union(parts[1]).union(parts[2])
+
+    none = spark.createDataFrame([], "id long, created_at timestamp, periodic boolean")
+    first = [("app", "2025-05-01 10:05", "2025-05-01 10:06")]
+    whole = [(name, "2025-05-01 11:05", "2025-05-01 11:06") for name in ("app", "process", "service_instance")]
+    assert [r.hour.hour for r in undecided_hours(rows(*first, *whole), none, 7200).collect()] == [10]
+    assert undecided_hours(rows(*first, *whole), none, 3600).isEmpty()
+
+
+def test_one_attempt_of_a_batch_commits(spark):
+    from py4j.protocol import Py4JJavaError
+    from usagebook.streaming.listings import BatchCommitLog
+
+    log = BatchCommitLog(spark, new_run_dir(spark, "test-log"))
+    first, second = log.new_attempt(3), log.new_attempt(3)
+    log.commit(3, first)
+    with pytest.raises(Py4JJavaError):
+        log.commit(3, second)
+    assert log.attempt_dirs() == BatchCommitLog(spark, log.state_dir).attempt_dirs() == [(3, first)]

@@ -185,7 +185,8 @@ def usage_postings(totals: DataFrame, ledger: DataFrame, as_of, zone: str = peri
     posts the difference. Zero differences are skipped, negative ones posted.
     """
     start, end = periods.previous_local_month(as_of, zone)
-    posted = ledger.filter((F.col("type") == "usage_post") & (F.col("occurred_at") == end)).select(
+    # A post without a customer can't be made up for; the reconciliation reports it.
+    posted = ledger.filter((F.col("type") == "usage_post") & (F.col("occurred_at") == end) & F.col("customer_id").isNotNull()).select(
         "customer_id", F.explode(F.coalesce("entries", F.array().cast(ledger.schema["entries"].dataType))).alias("e"))
     posted = posted.filter(F.col("e.direction") == 1).groupBy("customer_id").agg(
         F.sum("e.amount_microcredits").alias("posted"))
@@ -227,7 +228,7 @@ def agreement_rollover(txns: DataFrame, accounts: DataFrame, grants: DataFrame,
     count as left over, and a customer who has one gets no other, so a repeated rollover adds nothing.
     """
     at = periods.as_timestamp(end)
-    starts_now = (F.col("type") == "iaa_pop_start") & F.col("occurred_at").eqNullSafe(at)
+    starts_now = F.col("type").eqNullSafe("iaa_pop_start") & F.col("occurred_at").eqNullSafe(at)
     pair = accounts.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.min(F.when(F.col("type") == CREDIT_POOL, F.col("id"))).alias("pool"),
         F.min(F.when(F.col("type") == LIABILITIES, F.col("id"))).alias("liability")).dropna()

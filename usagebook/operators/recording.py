@@ -134,6 +134,22 @@ def upsert_resources(resources: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(latest)
 
 
+NODE_KEY = ["customer_id", "resource_natural_id"]
+
+
+def newest_nodes(built: DataFrame) -> DataFrame:
+    """One node per (customer, resource id): that of the latest snapshot; ties take the greatest path."""
+    return built.groupBy(*NODE_KEY).agg(F.max(F.struct("snapshot_ts", "path", "slug")).alias("n")).select(
+        *NODE_KEY, F.col("n.slug").alias("slug"), F.col("n.path").alias("path"))
+
+
+def changed_nodes(stored: DataFrame, built: DataFrame) -> DataFrame:
+    """The newest built nodes that are not stored yet or have another slug or path there."""
+    known = stored.select(*NODE_KEY, F.struct("slug", "path").alias("known")).distinct()
+    return newest_nodes(built).join(known, NODE_KEY, "left").filter(
+        ~F.struct("slug", "path").eqNullSafe(F.col("known"))).drop("known")
+
+
 def upsert_nodes(stored: DataFrame, built: DataFrame) -> DataFrame:
     """Merge built nodes (with ``snapshot_ts``) into stored nodes per (customer, resource id).
 
@@ -141,11 +157,8 @@ def upsert_nodes(stored: DataFrame, built: DataFrame) -> DataFrame:
     rebuilt keep their stored slug and path. The same resource under two
     customers stays two rows.
     """
-    key = ["customer_id", "resource_natural_id"]
-    newest = built.groupBy(*key).agg(
-        F.max(F.struct("snapshot_ts", "path", "slug")).alias("n")
-    ).select(*key, F.col("n.slug").alias("slug"), F.col("n.path").alias("path"))
-    kept = stored.select(*key, "slug", "path").distinct().join(newest.select(*key), key, "left_anti")
+    newest = newest_nodes(built)
+    kept = stored.select(*NODE_KEY, "slug", "path").distinct().join(newest.select(*NODE_KEY), NODE_KEY, "left_anti")
     return kept.unionByName(newest)
 
 

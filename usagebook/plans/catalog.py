@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagebook.operators import catalog
-from usagebook.sources.store import finish_run, read_written, write_table
+from usagebook.sources.store import StoredTables, finish_run, read_written, write_table
 from usagebook.sources.tables import Tables, new_run_dir
-from pyspark.sql import functions as F
 
 
 def key_lookup(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
@@ -28,24 +28,31 @@ def bulk_delete(spark: SparkSession, folder: str, requested: DataFrame) -> DataF
     return outcomes
 
 
-def catalog_append(spark: SparkSession, folder: str, batch: DataFrame) -> DataFrame:
-    """Stored orgs plus a batch of new ones; the whole batch is refused on any key clash."""
-    stored = Tables(spark, folder).cf_org
+def catalog_append(spark: SparkSession, folder: str, batch: DataFrame, runs: tuple[str, ...] = (),
+                   out: str | None = None) -> DataFrame:
+    """Stored orgs plus a batch of new ones; the whole batch is refused on any key clash.
+
+    Orgs that earlier ``runs`` have added are stored too, so the same batch can't be added again.
+    """
+    stored = StoredTables(spark, [folder, *runs]).cf_org
     rows = catalog.append_unique(stored, batch, ["id"])
-    out = new_run_dir(spark, "orgs")
+    out = out or new_run_dir(spark, "orgs")
     write_table(batch.select(*stored.columns), out, "cf_org")
     finish_run(spark, out)
     return rows
 
 
-def measurement_append(spark: SparkSession, folder: str, batch: DataFrame) -> DataFrame:
+def measurement_append(spark: SparkSession, folder: str, batch: DataFrame, readings: DataFrame | None = None,
+                       runs: tuple[str, ...] = ()) -> DataFrame:
     """Append measurements without deduplication, written partitioned by reading hour.
 
-    Returns the stored rows plus the appended ones.
+    ``readings(id, created_at)`` gives the times of the batch's readings that are not stored yet. Returns
+    the stored rows, those of earlier ``runs`` included, plus the appended ones.
     """
-    t = Tables(spark, folder)
+    t = StoredTables(spark, [folder, *runs])
     stored = t.usage_measurement
-    reads = t.usage_reading.select(F.col("id").alias("reading_id"), F.col("created_at").alias("reading_created_at"))
+    known = t.usage_reading.select("id", "created_at")
+    reads = (known if readings is None else known.unionByName(readings).distinct()).select(F.col("id").alias("reading_id"), F.col("created_at").alias("reading_created_at"))
     out = new_run_dir(spark, "append")
     hour = F.coalesce(F.date_format("reading_created_at", "yyyy-MM-dd-HH"), F.lit("unknown"))
     hours = batch.join(reads, "reading_id", "left").withColumn("reading_hour", hour).drop("reading_created_at")

@@ -7,22 +7,30 @@ from pyspark.sql import functions as F
 
 from usagebook.operators import customers
 from usagebook.operators.catalog import KeyClash
-from usagebook.sources.store import finish_run, write_table
+from usagebook.sources.store import StoredTables, finish_run, write_table
 from usagebook.sources.tables import Tables, new_run_dir
 
 REKEY_AT = "2025-01-01 00:00:00"
 
 
-def onboard(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
-    """Create customers and their four accounts; writes both and returns the new accounts with names."""
-    t = Tables(spark, folder)
+def onboard(spark: SparkSession, folder: str, requests: DataFrame, runs: tuple[str, ...] = (),
+            out: str | None = None) -> DataFrame:
+    """Create customers and their four accounts; writes both and returns the new accounts with names.
+
+    Requests are refused if one of them is repeated or has been fulfilled before, in the folder or in
+    one of the earlier ``runs``.
+    """
+    t = StoredTables(spark, [folder, *runs])
     repeated = requests.groupBy("key").count().filter(F.col("count") > 1)
     if not repeated.isEmpty():
         raise KeyClash("requests rejected: a key is repeated, so two customers would share an id")
     first_old = (t.billing_customer.agg(F.max("old_id")).first()[0] or 0) + 1
     first_acc = (t.ledger_account.agg(F.max("id")).first()[0] or 0) + 1
     new_customers, new_accounts = customers.onboard_customers(requests, first_old, first_acc)
-    out = new_run_dir(spark, "onboard")
+    known = t.billing_customer.join(new_customers.select("id"), "id", "left_semi")
+    if not known.isEmpty():
+        raise KeyClash(f"requests rejected: already a customer, e.g. {known.first().id}")
+    out = out or new_run_dir(spark, "onboard")
     write_table(new_customers, out, "billing_customer")
     write_table(new_accounts, out, "ledger_account")
     finish_run(spark, out)

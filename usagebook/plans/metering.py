@@ -55,8 +55,10 @@ def _accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_reading_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Which snapshot claims each UTC hour; a snapshot is all rows of the three listings with one time."""
     t = Tables(spark, folder)
-    return recording.hourly_reading_dedup(t.app_snap.select("snapshot_ts", "received_at"), t.usage_reading)
+    return recording.hourly_reading_dedup(
+        inventory.snapshot_arrivals(t.app_snap, t.process_snap, t.service_instance_snap), t.usage_reading)
 
 
 def discover_meters(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from usagebook.functions import periods
 from usagebook.functions.joins import broadcast_if_small
 from usagebook.operators import meters, recording
 from usagebook.sources import inventory
+from usagebook.sources.claims import HourClaims
 from usagebook.sources.store import StoredTables, finish_run, read_written, with_reading_day, write_table
 from usagebook.sources.tables import Tables, checkpointed, new_run_dir
 
@@ -68,21 +69,20 @@ def write_screened(screened: DataFrame, out_folder: str) -> DataFrame:
 
 
 def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame, instances: DataFrame,
-                     out_folder: str, claim_listings: str = "all") -> DataFrame:
+                     out_folder: str, claims: HourClaims | None = None) -> DataFrame:
     """Record the winning snapshot of every free hour into ``out_folder``.
 
-    ``claim_listings`` picks which listings define a snapshot's arrival:
-    ``"all"`` (the earliest arrival over apps, processes and instances) or
-    ``"apps"``. Returns the recorded observations with their reading time.
+    With ``claims``, hours that another run is recording at the same time are left to it. Returns the
+    recorded observations with their reading time.
     """
     spark = store.spark
-    if claim_listings == "apps":
-        candidates = apps.select("snapshot_ts", "received_at")
-    else:
-        candidates = inventory.snapshot_arrivals(apps, processes, instances)
-    claims = recording.hourly_reading_dedup(candidates, store.usage_reading)
+    arrived = recording.hourly_reading_dedup(inventory.snapshot_arrivals(apps, processes, instances), store.usage_reading)
     # One row per claimed hour: computed once, read by every later step.
-    winners = checkpointed(claims.filter("accepted").select("snapshot_ts"))
+    winners = checkpointed(arrived.filter("accepted").select("snapshot_ts"))
+    if claims is not None:
+        hour = F.floor(F.unix_seconds("snapshot_ts") / 3600).cast("long")
+        ours = claims.take([r.hour for r in winners.select(hour.alias("hour")).collect()], out_folder)
+        winners = winners.filter(hour.isin(ours))
     if winners.isEmpty():
         return spark.createDataFrame([], "reading_created_at timestamp, meter string, resource_natural_id string, "
                                          "kind_natural_id string, org_id string, value bigint")
@@ -101,34 +101,36 @@ def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame,
     write_table(recording.discover_kinds(acc, store.usage_resource), out_folder, "resource_kind")
     write_table(recording.discover_resources(acc, store.usage_resource), out_folder, "usage_resource")
     built = meters.build_nodes_detail(apps, processes, instances, store.cf_org)
-    write_table(recording.upsert_nodes(store.resource_node, built), out_folder, "resource_node",
-                replaces=True)
+    write_table(recording.changed_nodes(store.resource_node, built), out_folder, "resource_node")
 
     # Then facts, then the readings that make them visible.
     recorded = acc.withColumnRenamed("snapshot_ts", "reading_created_at")
     write_table(_measurement_rows(recorded), out_folder, "usage_measurement", partition_by="reading_day")
     write_table(recording.readings_for(winners.select("snapshot_ts")), out_folder, "usage_reading")
+    if claims is not None:
+        claims.check(out_folder)
     finish_run(spark, out_folder)
     return recorded.select(*RECORDED_COLUMNS)
 
 
-def hourly_usage_recording(spark: SparkSession, folder: str, runs: tuple[str, ...] = (), out: str | None = None) -> DataFrame:
+def hourly_usage_recording(spark: SparkSession, folder: str, runs: tuple[str, ...] = (), out: str | None = None,
+                           claims: str | None = None) -> DataFrame:
     """Meter and record every free hour of the folder's snapshots into a fresh run folder.
 
-    ``runs`` are the folders of earlier runs, oldest first: hours that they recorded are taken.
+    ``runs`` are the folders of earlier runs, oldest first: hours that they recorded are taken. Runs
+    that may overlap share a folder of ``claims``, so that each hour is recorded by one of them.
     """
     t = Tables(spark, folder)
     out = out or new_run_dir(spark, "recording")
     return record_snapshots(StoredTables(spark, [folder, *runs]), t.app_snap, t.process_snap, t.service_instance_snap,
-                            out)
+                            out, HourClaims(spark, claims) if claims else None)
 
 
 def record_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Record the snapshots that win their hour by app-listing arrival; returns the new measurements."""
+    """Record the snapshots received first in each free hour; returns the new measurements."""
     t = Tables(spark, folder)
     out = new_run_dir(spark, "readings")
-    rec = record_snapshots(StoredTables(spark, [folder]), t.app_snap, t.process_snap, t.service_instance_snap,
-                           out, claim_listings="apps")
+    rec = record_snapshots(StoredTables(spark, [folder]), t.app_snap, t.process_snap, t.service_instance_snap, out)
     return rec.select("reading_created_at", "meter", "resource_natural_id", "value",
                       F.lit(None).cast("long").alias("amount_microcredits"))
 

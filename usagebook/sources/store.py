@@ -11,12 +11,14 @@ afresh.
 
 Runs never modify an existing folder and end with a marker, before which nothing
 of them is read, so a crashed run leaves the previous state intact and is simply
-repeated into a fresh folder. A run may also write the facts of some readings
+repeated into a fresh folder. Of the tables in ``VERSIONED`` a run writes only the rows that it
+changes: of rows with one key, the newest counts. A run may also write the facts of some readings
 anew, for instance with their prices; these then stand in for the older rows.
 """
 
 from __future__ import annotations
 
+import functools
 import logging
 import os
 
@@ -32,6 +34,9 @@ log = logging.getLogger(__name__)
 EXTRA_SCHEMAS = {"resource_kind": schemas.RESOURCE_KIND, "meter": schemas.METER}
 
 
+# Tables with row versions, and their keys.
+VERSIONED = {"resource_node": ["customer_id", "resource_natural_id"]}
+
 # Marks a run folder whose tables are complete.
 FINISHED = "finished"
 # The readings whose facts a run has written anew, as a table of ``reading_id``.
@@ -40,7 +45,7 @@ REPLACED_READINGS = "replaced_reading"
 
 def finish_run(spark: SparkSession, folder: str) -> None:
     """Make a run's tables visible, all at once; the last step of every job that writes."""
-    fs, marker = _fs_path(spark, os.path.join(folder, FINISHED))
+    fs, marker = fs_path(spark, os.path.join(folder, FINISHED))
     fs.create(marker, True).close()
 
 
@@ -48,14 +53,14 @@ def _schema(name: str):
     return schemas.TABLES.get(name) or EXTRA_SCHEMAS[name]
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = fs_path(spark, path)
     return fs.exists(hpath)
 
 
@@ -75,23 +80,25 @@ class StoredTables:
 
     def _read(self, folder: str, name: str) -> DataFrame | None:
         path = table_path(folder, name)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         schema = _schema(name)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def read(self, name: str) -> DataFrame:
         # Whatever a run wrote counts once the run has finished.
-        finished = self.folders[:1] + [f for f in self.folders[1:] if _exists(self.spark, os.path.join(f, FINISHED))]
+        finished = self.folders[:1] + [f for f in self.folders[1:] if path_exists(self.spark, os.path.join(f, FINISHED))]
         start = 0
         for i, f in enumerate(finished):
-            if i > 0 and _exists(self.spark, _marker(f, name)):
+            if i > 0 and path_exists(self.spark, _marker(f, name)):
                 start = i
         folders = finished[start:]
+        if name in VERSIONED and len(folders) > 1:
+            return self._newest_versions(folders, name)
         out = None
         for f in folders:
             replaced = table_path(f, REPLACED_READINGS)
-            if name == "usage_measurement" and out is not None and _exists(self.spark, replaced):
+            if name == "usage_measurement" and out is not None and path_exists(self.spark, replaced):
                 # The run rewrote all facts of these readings (a few hundred ids a month).
                 out = out.join(self.spark.read.parquet(replaced), "reading_id", "left_anti").select(*out.columns)
             part = self._read(f, name)
@@ -99,6 +106,17 @@ class StoredTables:
                 out = part if out is None else out.unionByName(part)
         return self.spark.createDataFrame([], _schema(name)) if out is None else out
 
+    def _newest_versions(self, folders: list[str], name: str) -> DataFrame:
+        parts = [(i, self._read(f, name)) for i, f in enumerate(folders)]
+        rows = [part.withColumn("version", F.lit(i)) for i, part in parts if part is not None]
+        if not rows:
+            return self.spark.createDataFrame([], _schema(name))
+        key, columns = VERSIONED[name], _schema(name).fieldNames()
+        others = F.struct(*(c for c in columns if c not in key))
+        return functools.reduce(DataFrame.unionByName, rows).groupBy(*key).agg(
+            F.max_by(others, F.struct("version", others)).alias("row")).select(
+            *(c if c in key else F.col(f"row.{c}").alias(c) for c in columns))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or (name not in schemas.TABLES and name not in EXTRA_SCHEMAS):
             raise AttributeError(name)
@@ -137,7 +155,7 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None
     w.parquet(path)
     if replaces:
         spark = df.sparkSession
-        fs, hpath = _fs_path(spark, _marker(folder, name))
+        fs, hpath = fs_path(spark, _marker(folder, name))
         fs.create(hpath, False).close()
     log.info("wrote %s", path)
     return path

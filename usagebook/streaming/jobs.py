@@ -8,7 +8,8 @@ safe is explicit and bounded by the business, not by Spark's state store:
   snapshots a micro-batch touched; a snapshot's result is the version
   written by the last batch that touched it;
 * the recording stream uses the stored readings (base tables plus every
-  committed batch) as the set of claimed hours;
+  committed batch) as the set of claimed hours, and holds back the rows of
+  hours whose first snapshot is still incomplete;
 * the feed monitor keeps per-batch row counts per snapshot and sums them.
 
 Every batch commits through :class:`BatchCommitLog`, so stopping, restarting
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagebook.functions.joins import broadcast_if_small
-from usagebook.operators import meters, quality
+from usagebook.operators import meters, quality, recording
 from usagebook.plans.recording import RECORDED_COLUMNS, record_snapshots
 from usagebook.sources import schemas
 from usagebook.sources.store import StoredTables, compact_store
@@ -126,15 +127,44 @@ def _recording_store(spark: SparkSession, log: BatchCommitLog, base_folders: lis
     return store
 
 
-def recording_handler(log: BatchCommitLog, base_folders: list[str], compact_every: int = 24):
+HELD = "held"
+
+
+def undecided_hours(rows: DataFrame, readings: DataFrame, patience: int) -> DataFrame:
+    """The free hours whose first received snapshot may still be incomplete, as rows of ``hour``.
+
+    A snapshot is complete when all three listings have arrived, or when the feed has moved on by
+    ``patience`` seconds since its first row came: it then has no such listing.
+    """
+    snapshots = rows.groupBy("snapshot_ts").agg(F.min("received_at").alias("received_at"), F.count_distinct("listing").alias("listings"))
+    newest = rows.agg(F.max("received_at").alias("newest"))
+    waiting = (F.col("listings") < 3) & (F.unix_seconds("newest") - F.unix_seconds("received_at") < patience)
+    first = recording.hourly_reading_dedup(snapshots, readings).filter("accepted").select("snapshot_ts", "hour")
+    # One row of the newest arrival beside one row per free hour.
+    return first.join(snapshots, "snapshot_ts").join(F.broadcast(newest)).filter(waiting).select("hour")
+
+
+def recording_handler(log: BatchCommitLog, base_folders: list[str], compact_every: int = 24, patience: int = 0):
+    def with_held(batch: DataFrame) -> DataFrame:
+        """The batch and the rows that the batch before held back."""
+        done = log.attempt_dirs()
+        if not done:
+            return batch
+        return batch.unionByName(batch.sparkSession.read.schema(_staged_schema()).parquet(os.path.join(done[-1][1], f"{HELD}.parquet")))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
         spark = batch.sparkSession
         attempt = log.new_attempt(batch_id)
-        batch.write.parquet(os.path.join(attempt, f"{STAGED}.parquet"))
+        with_held(batch).write.parquet(os.path.join(attempt, f"{STAGED}.parquet"))
         rows = spark.read.schema(_staged_schema()).parquet(os.path.join(attempt, f"{STAGED}.parquet"))
         store = _recording_store(spark, log, base_folders, compact_every)
+        # A few hours at most wait at a time.
+        waiting = [r.hour for r in undecided_hours(rows, store.usage_reading, patience).collect()]
+        held = F.date_trunc("hour", "snapshot_ts").isin(waiting)
+        rows.filter(held).write.parquet(os.path.join(attempt, f"{HELD}.parquet"))
+        rows = rows.filter(~held)
         recorded = record_snapshots(store, split_listing(rows, "app"), split_listing(rows, "process"),
                                     split_listing(rows, "service_instance"), attempt)
         recorded.write.parquet(os.path.join(attempt, f"{RESULT}.parquet"))
@@ -143,10 +173,14 @@ def recording_handler(log: BatchCommitLog, base_folders: list[str], compact_ever
 
 
 def run_recording_stream(spark: SparkSession, landing: str, stored_folders: list[str], state_dir: str,
-                         trigger: dict | None = None, compact_every: int = 24) -> DataFrame:
-    """Run (or resume) recording over the landing folder; returns every recorded observation so far."""
+                         trigger: dict | None = None, compact_every: int = 24, patience: int = 6 * 3600) -> DataFrame:
+    """Run (or resume) recording over the landing folder; returns every recorded observation so far.
+
+    The listings of a snapshot may land apart. Its hour waits until all three are in, or until rows
+    have been received ``patience`` seconds after its first one.
+    """
     log = BatchCommitLog(spark, state_dir)
-    _run(unified_stream(spark, landing), recording_handler(log, stored_folders, compact_every),
+    _run(unified_stream(spark, landing), recording_handler(log, stored_folders, compact_every, patience),
          os.path.join(state_dir, "checkpoint"), trigger)
     res = log.read(RESULT)
     if res is None:
@@ -156,7 +190,8 @@ def run_recording_stream(spark: SparkSession, landing: str, stored_folders: list
 
 
 def stream_usage_recording(spark: SparkSession, folder: str) -> DataFrame:
-    return run_recording_stream(spark, folder, [folder], new_run_dir(spark, "recording-stream"))
+    """Record a folder whose exports are complete, so no listing needs to be waited for."""
+    return run_recording_stream(spark, folder, [folder], new_run_dir(spark, "recording-stream"), patience=0)
 
 
 # ---------------------------------------------------------------- feed monitor

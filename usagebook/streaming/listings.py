@@ -73,6 +73,7 @@ class BatchCommitLog:
         self.spark = spark
         self.state_dir = state_dir
         self.commits = os.path.join(state_dir, "commits")
+        self._attempts: dict[int, str] = {}  # markers never change, so each is read once
 
     def committed(self) -> dict[int, str]:
         """Committed batch id -> attempt folder name."""
@@ -83,8 +84,12 @@ class BatchCommitLog:
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if name.startswith("batch-"):
-                bid, attempt = name[len("batch-"):].split("-", 1)
-                out.setdefault(int(bid), attempt)
+                batch_id = int(name[len("batch-"):])
+                if batch_id not in self._attempts:
+                    stream = fs.open(st.getPath())
+                    self._attempts[batch_id] = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                    stream.close()
+                out[batch_id] = self._attempts[batch_id]
         return out
 
     def is_committed(self, batch_id: int) -> bool:
@@ -95,11 +100,14 @@ class BatchCommitLog:
 
     def commit(self, batch_id: int, attempt_dir: str) -> None:
         attempt = os.path.basename(attempt_dir)[len("attempt="):]
-        fs, p = _fs(self.spark, os.path.join(self.commits, f"batch-{batch_id}-{attempt}"))
-        fs.create(p, False).close()
+        # The marker is named by the batch alone, so a second attempt of it can't commit too.
+        fs, p = _fs(self.spark, os.path.join(self.commits, f"batch-{batch_id}"))
+        marker = fs.create(p, False)
+        marker.write(bytearray(attempt, "utf-8"))
+        marker.close()
 
     def attempt_dirs(self) -> list[tuple[int, str]]:
-        """Committed attempt folders in batch order (the first commit of a batch wins)."""
+        """Committed attempt folders in batch order (one commit per batch)."""
         return [(bid, os.path.join(self.state_dir, "batches", f"batch={bid}", f"attempt={a}"))
                 for bid, a in sorted(self.committed().items())]
 
