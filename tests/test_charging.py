@@ -139,3 +139,32 @@ def test_rollover_expires_and_grants_once(spark, root):
     ids = [r.id for r in StoredTables(spark, [base, stored, out]).ledger_txn.orderBy("id").collect()]
     assert ids == [10, 11, 12, 13, 14]
     assert charging.agreement_rollover(spark, base, grants, end, (stored, out)).count() == 0
+
+
+def test_charges_follow_the_owner_of_the_time(spark):
+    """Made up: org o passes from a to b at noon; a reading exactly then is the new owner's."""
+    from usagebook.operators.ownership import charges_then_and_now
+
+    priced = spark.sql("""select 'm' meter, r resource_natural_id, timestamp(t) reading_created_at, x amount_microcredits from values
+        ('r1', '2025-03-01 11:59:59', 1L), ('r1', '2025-03-01 11:59:59', 1L), ('r1', '2025-03-01 12:00', 10L), ('r1', '2025-03-01 13:00', null),
+        ('r2', '2025-03-01 11:00', 100L), ('r3', '2025-03-01 11:00', 1000L), ('gone', '2025-03-01 11:00', 7L) as v(r, t, x)""")
+    resources = spark.sql("select 'm' meter, r natural_id, '' kind_natural_id, o cf_org_id from values ('r1', 'o'), ('r2', 'p'), ('r3', null) as v(r, o)")
+    owners = spark.sql("""select o org_id, c customer_id, timestamp(f) owned_from, timestamp(t) owned_to from values
+        ('o', 'a', null, '2025-03-01 12:00'), ('o', 'b', '2025-03-01 12:00', null), ('p', 'c', null, '2025-03-01 10:00') as v(o, c, f, t)""")
+    orgs = spark.sql("select o id, '' name, c customer_id from values ('o', 'b'), ('p', 'c'), ('q', null) as v(o, c)")
+    got = sorted(map(tuple, charges_then_and_now(priced, resources, owners, orgs).collect()))
+    assert got == [("a", 2, 0, 2), ("b", 10, 12, -2), ("c", 0, 100, -100)]
+
+
+def test_a_post_without_a_customer_does_not_stop_the_close(spark, root):
+    from pyspark.sql import functions as F
+    from usagebook.functions import periods
+    from usagebook.operators import ledger
+    from usagebook.sources.tables import Tables
+
+    t, as_of = Tables(spark, f"{root}/sf0.001"), "2025-04-02 00:00:00"
+    end = periods.previous_local_month(as_of)[1]
+    stray = t.ledger_txn.filter("type = 'usage_post' and size(entries) > 0").limit(1).withColumns(
+        {"customer_id": F.lit(None).cast("string"), "occurred_at": end})
+    none = spark.createDataFrame([], "customer_id string, total_microcredits long")
+    assert stray.count() == 1 and ledger.usage_postings(none, stray, as_of).isEmpty()

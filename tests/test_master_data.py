@@ -155,3 +155,31 @@ def test_pattern_prefix_matches_paths_that_end_there(spark):
     found = lambda *more: {r.path for r in rows.where(PathPattern(exact + more).matches(F.col("path"))).collect()}
     assert found() == {"apps.usage"} and found(AnyLevels()) == {"apps.usage", "apps.usage.x"}
     assert found(AnyLevels(at_least=1)) == {"apps.usage.x"}
+
+
+def test_repeated_batches_are_refused(spark, root):
+    """What an earlier run has added counts as stored."""
+    from usagebook.operators.catalog import KeyClash
+    from usagebook.plans import catalog, customers
+    from usagebook.sources.tables import new_run_dir
+
+    folder, orgs, people = f"{root}/sf0.001", new_run_dir(spark, "test-orgs"), new_run_dir(spark, "test-onboard")
+    batch = spark.sql("select 'new-org' as id, 'n' as name, string(null) as customer_id")
+    requests = spark.sql("select 'key' as key, 'n' as name, timestamp'2025-04-10' as created_at")
+    assert catalog.catalog_append(spark, folder, batch, out=orgs).filter("id = 'new-org'").count() == 1
+    assert customers.onboard(spark, folder, requests, out=people).count() == 4
+    with pytest.raises(KeyClash):
+        catalog.catalog_append(spark, folder, batch, runs=(orgs,))
+    with pytest.raises(KeyClash):
+        customers.onboard(spark, folder, requests, runs=(people,))
+
+
+def test_appended_measurements_lie_in_their_hour(spark, root):
+    from usagebook.plans import catalog
+    from usagebook.sources.tables import Tables
+
+    folder = f"{root}/sf0.001"
+    batch = Tables(spark, folder).usage_measurement.limit(3).selectExpr("999999L as reading_id", "* except (reading_id)")
+    readings = spark.sql("select 999999L as id, timestamp'2025-05-01 10:30' as created_at")
+    got = catalog.measurement_append(spark, folder, batch, readings).filter("reading_id = 999999")
+    assert got.count() == 3 and any("reading_hour=2025-05-01-10" in f for f in got.inputFiles())

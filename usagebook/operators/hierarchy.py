@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagebook.functions import paths
+from usagebook.functions.patterns import matches_pattern
 
 NODE_COLUMNS = ("customer_id", "resource_natural_id", "slug", "path")
 
@@ -25,6 +26,17 @@ def match_nodes(nodes: DataFrame, pattern: paths.PathPattern = paths.DEFAULT_SCO
     return out.select(*NODE_COLUMNS)
 
 
+def search_nodes(nodes: DataFrame, patterns: list[str]) -> DataFrame:
+    """One row for each pattern and node that match, in a single pass over the nodes.
+
+    Patterns are texts as described in ``usagebook.functions.patterns``. A pattern given twice counts
+    once, and so does a node that matches in several ways.
+    """
+    path = F.col("path")
+    hits = F.array_compact(F.array(*(F.when(matches_pattern(path, p), F.lit(p)) for p in dict.fromkeys(patterns))))
+    return nodes.select(F.explode(hits).alias("pattern"), "customer_id", "resource_natural_id", "path")
+
+
 def path_prefixes(path) -> F.Column:
     """Array of (depth, prefix) for every whole-label prefix of ``path``, itself included."""
     labels = paths.labels(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from usagebook.functions import periods
-from usagebook.operators import ledger, pricing
+from usagebook.operators import ledger, ownership, pricing
 from usagebook.sources.store import REPLACED_READINGS, StoredTables, finish_run, read_written, with_reading_day, write_table
 from usagebook.sources.tables import Tables, new_run_dir
 
@@ -145,6 +145,16 @@ def customer_period_totals(spark: SparkSession, folder: str, as_of=PRICING_AS_OF
     return _period_totals(Tables(spark, folder), as_of)
 
 
+def past_owner_charges(spark: SparkSession, folder: str, owners: DataFrame, as_of=PRICING_AS_OF, runs: tuple[str, ...] = ()) -> DataFrame:
+    """The month before ``as_of`` charged to the orgs' owners of that time, beside what today's owners would get.
+
+    ``owners`` is the history of the orgs' owners; ``runs`` are the folders of earlier runs. Nothing is written.
+    """
+    t = StoredTables(spark, [folder, *runs])
+    priced = pricing.price_measurements(t.usage_measurement, t.usage_reading, t.usage_resource, t.price_list, as_of)
+    return ownership.charges_then_and_now(priced, t.usage_resource, owners, t.cf_org)
+
+
 def usage_transactions(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) -> DataFrame:
     """The amounts a close of the month before ``as_of`` would post, per customer."""
     t = Tables(spark, folder)

@@ -13,6 +13,16 @@ def match_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.match_nodes(Tables(spark, folder).resource_node)
 
 
+# Apps outside the platform's own org, orphans, data services of deployed spaces, and stray nodes.
+REPORT_PATTERNS = ("apps|usage{2}.!cforg_platform%{1,2}.APP%@", "!orphan{3,4}", "*.space_prod%|space_staging%.svc_redis%|svc_s3%",
+                   "orph*.*{1,}", "*{2}.cforg_%.space_data*.*{,1}")
+
+
+def path_search(spark: SparkSession, folder: str, patterns: tuple[str, ...] = REPORT_PATTERNS) -> DataFrame:
+    """All customers' nodes that match each of the patterns."""
+    return hierarchy.search_nodes(Tables(spark, folder).resource_node, list(patterns))
+
+
 def node_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.node_ancestors(Tables(spark, folder).resource_node)
 
