@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagebook.llm.tables import drawn_evenly, held_out
+from usagebook.llm.tables import drawn_evenly, give_back_memory, held_out
 from usagebook.llm.toxicity import parts
 
 WINDOW = 256
@@ -157,6 +157,7 @@ def language(text: str, network: Network | None, docs: DataFrame) -> Column:
                 known = net is not None and _LETTER.search(t) is not None
                 names.append(net.languages[k] if known else UNKNOWN)
                 scores.append(float(min(s, 1.0)) if known else 0.0)
+        give_back_memory()
         return pd.DataFrame({"lang_pred": names, "score": scores, "certainty": certain})
 
     return predict(F.col(text))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagebook.llm.pretokens import hash_spans
-from usagebook.llm.tables import FEWER_CHARACTERS, text_slices, texts_of, written
+from usagebook.llm.tables import FEWER_CHARACTERS, text_slices, texts_of, tidy, written
 from usagebook.llm.words import mixed
 
 _SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
@@ -121,6 +121,7 @@ def passes(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def recurring_anchors(docs: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Filters of the anchors that occur more than once, and of those among them with different stretches."""
+    @tidy
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, at_once=FEWER_CHARACTERS):
             w = windows_of(texts_of(batch), least)
@@ -148,6 +149,7 @@ def stretches(docs: DataFrame, least: int) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(recurring_anchors(docs, least))
 
+    @tidy
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recur, differ = sent.value
         for batch in text_slices(batches, at_once=FEWER_CHARACTERS):

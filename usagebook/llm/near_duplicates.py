@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from usagebook.llm.components import connected, spanning_links
 from usagebook.llm.pretokens import hash_spans
-from usagebook.llm.tables import FEWER_CHARACTERS, text_slices, texts_of, written
+from usagebook.llm.tables import FEWER_CHARACTERS, give_back_memory, text_slices, texts_of, tidy, written
 from usagebook.llm.words import joined_keys, mixed, shingles_of, words_of
 
 BANDS, ROWS = 24, 5  # at similarity 0.8 a pair shares no band once in 13,000 times
@@ -129,6 +129,7 @@ def connecting_pairs(s: Shingles, texts: int, threshold: float) -> tuple[np.ndar
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, a 128-bit key of the document's words, their number, and the keys of its bands."""
+    @tidy
     def sketch(batches):
         for batch in text_slices(batches, at_once=FEWER_CHARACTERS):
             texts = texts_of(batch)
@@ -167,6 +168,7 @@ def _links(docs: DataFrame, members: DataFrame, size: int, threshold: float) ->
             ids, texts = group["doc_id"].to_numpy(), group["text"].tolist()
             x, y = connecting_pairs(weighted_shingles(texts, size), len(texts), threshold)
             found.append(pd.DataFrame({"a": ids[x], "b": ids[y]}))
+        give_back_memory()
         return pd.concat(found)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(_small(members.select("doc_id").distinct(), total), "doc_id", "left_semi")

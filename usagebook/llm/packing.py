@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagebook.llm.pretokens import load_encoding, split_texts
-from usagebook.llm.tables import FEWER_CHARACTERS, text_slices, texts_of, written
+from usagebook.llm.tables import FEWER_CHARACTERS, text_slices, texts_of, tidy, written
 from usagebook.llm.word_tables import WordTable, common_words, encode_words, join_ids, specials, unknown_words
 
 PLAN_SCHEMA = "length long, from_rank long, to_rank long, each long, first_sequence long, at long"
@@ -91,6 +91,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_token: int
     common = docs.sparkSession.sparkContext.broadcast(common_words(docs, encoding))
     marks = specials(encoding)
 
+    @tidy
     def pieces(batches):
         encoding = load_encoding(tokenizer)
         seen: Counter[int] = Counter()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,9 @@ FEWER_CHARACTERS = 1 << 18
 
 
 def prepare_text_session(spark: SparkSession) -> None:
-    """Texts are long, so Python workers get fewer rows at a time than Spark sends by default."""
+    """Texts are long, so Python workers get fewer rows and bytes at a time than Spark sends by default."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,6 +42,27 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers stay alive between tasks. Left alone, each idle one holds what its largest task needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have and need it
+    if trim is not None:
+        trim(0)
+
+
+def tidy(step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``step``, giving back the memory of each task at its end."""
+    @functools.wraps(step)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        give_back_memory()
+
+    return run
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 at_once: int = CHARACTERS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts together hold at most about ``at_once`` bytes."""

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagebook.llm.tables import FEWER_CHARACTERS, drawn, held_out
+from usagebook.llm.tables import FEWER_CHARACTERS, drawn, give_back_memory, held_out
 from usagebook.llm.words import joined_keys, mixed, words_of
 
 BITS = 22
@@ -98,7 +98,9 @@ def toxicity(text: str, model: Model, docs: DataFrame) -> Column:
     @F.pandas_udf("double")
     def score(column: pd.Series) -> pd.Series:
         texts = column.fillna("").tolist()
-        return pd.Series(np.concatenate([sent.value.scores(part) for part in parts(texts)] or [np.zeros(0)]))
+        found = pd.Series(np.concatenate([sent.value.scores(part) for part in parts(texts)] or [np.zeros(0)]))
+        give_back_memory()
+        return found
 
     return score(F.col(text))
 
