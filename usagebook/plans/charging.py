@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from usagebook.functions import periods
-from usagebook.operators import ledger, ownership, pricing
+from usagebook.operators import changes, ledger, ownership, pricing
 from usagebook.sources.store import REPLACED_READINGS, StoredTables, finish_run, read_written, with_reading_day, write_table
 from usagebook.sources.tables import Tables, new_run_dir
 
 log = logging.getLogger(__name__)
 
 PRICING_AS_OF = "2025-04-02 00:00:00"
+PREVIOUS_AS_OF, OLD_PRICES_AT = "2025-03-02 00:00:00", "2025-03-01 04:59:00"
 UNPRICED_AT = "2025-03-15 00:00:00"
 
 
@@ -155,6 +156,15 @@ def past_owner_charges(spark: SparkSession, folder: str, owners: DataFrame, as_o
     return ownership.charges_then_and_now(priced, t.usage_resource, owners, t.cf_org)
 
 
+def charge_change_explained(spark: SparkSession, folder: str, previous=PREVIOUS_AS_OF, current=PRICING_AS_OF, old_prices_at=OLD_PRICES_AT,
+                            runs: tuple[str, ...] = ()) -> DataFrame:
+    """Why each org's charge changed between the months before ``previous`` and before ``current`` (nothing written)."""
+    t = StoredTables(spark, [folder, *runs])
+    months = [pricing.price_measurements(t.usage_measurement, t.usage_reading, t.usage_resource, t.price_list, as_of)
+              for as_of in (previous, current)]
+    return changes.charge_changes(*months, t.usage_resource, t.price_list, t.cf_org, old_prices_at)
+
+
 def usage_transactions(spark: SparkSession, folder: str, as_of=PRICING_AS_OF) -> DataFrame:
     """The amounts a close of the month before ``as_of`` would post, per customer."""
     t = Tables(spark, folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagebook.operators import meters, recording
+from usagebook.operators import changes, meters, recording
 from usagebook.plans.recording import write_screened
 from usagebook.sources import inventory
 from usagebook.sources.store import finish_run, read_written, write_table
@@ -18,6 +18,12 @@ def inventory_scan(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.inventory_scan(t.app_snap, t.process_snap, t.service_instance_snap)
 
 
+def inventory_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change log of apps and service instances from each snapshot to the next."""
+    t = Tables(spark, folder)
+    return changes.inventory_changes(t.app_snap, t.process_snap, t.service_instance_snap)
+
+
 def app_memory_usage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return meters.app_memory_usage(t.app_snap, t.process_snap)
@@ -91,11 +97,11 @@ def latest_instance_changes(instances: DataFrame) -> DataFrame:
 def upsert_resources(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Resources with the newest listing's plans and orgs; writes them and the orgs and kinds that are new."""
     t, out = Tables(spark, folder), out or new_run_dir(spark, "resources")
-    changes = latest_instance_changes(t.service_instance_snap)
-    seen = changes.select("meter", "kind_natural_id", F.lower("cf_org_id").alias("org_id"))
+    changed = latest_instance_changes(t.service_instance_snap)
+    seen = changed.select("meter", "kind_natural_id", F.lower("cf_org_id").alias("org_id"))
     write_table(recording.discover_orgs(seen.filter(F.col("org_id").rlike(recording.UUID_PATTERN)), t.cf_org), out, "cf_org")
     write_table(recording.discover_kinds(seen, t.usage_resource), out, "resource_kind")
-    write_table(recording.upsert_resources(t.usage_resource, changes), out, "usage_resource", replaces=True)
+    write_table(recording.upsert_resources(t.usage_resource, changed), out, "usage_resource", replaces=True)
     finish_run(spark, out)
     return read_written(spark, out, "usage_resource")
 
