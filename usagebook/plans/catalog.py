@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagebook.operators import catalog
+from usagebook.operators import batches, catalog
 from usagebook.sources.store import StoredTables, finish_run, read_written, write_table
 from usagebook.sources.tables import Tables, new_run_dir
 
@@ -42,6 +42,29 @@ def catalog_append(spark: SparkSession, folder: str, batch: DataFrame, runs: tup
     return rows
 
 
+def append_batches(spark: SparkSession, folder: str, prices: DataFrame, readings: DataFrame, transactions: DataFrame,
+                   runs: tuple[str, ...] = (), out: str | None = None) -> DataFrame:
+    """Append prices, readings and ledger transactions; a batch with any row at fault is refused whole.
+
+    Returns ``batch, id, problem, appended`` for every batch row. What earlier ``runs`` have appended is
+    stored too, so the same batch can't be appended again.
+    """
+    t, out = StoredTables(spark, [folder, *runs]), out or new_run_dir(spark, "batches")
+    given = {"price": ("price_list", prices), "reading": ("usage_reading", readings), "transaction": ("ledger_txn", transactions)}
+    found = {"price": batches.price_problems(prices, t.price_list, t.usage_resource),
+             "reading": batches.reading_problems(readings, t.usage_reading),
+             "transaction": batches.transaction_problems(transactions, t.ledger_txn, t.ledger_account)}
+    rows = [problems.select(F.lit(name).alias("batch"), "id", "problem") for name, problems in found.items()]
+    write_table(rows[0].unionByName(rows[1]).unionByName(rows[2]), out, "append_outcome")
+    outcome = read_written(spark, out, "append_outcome")
+    refused = [r.batch for r in outcome.where("problem is not null").select("batch").distinct().collect()]
+    for name, (table, batch) in given.items():
+        if name not in refused:
+            write_table(batch.select(*t.read(table).columns), out, table)
+    finish_run(spark, out)
+    return outcome.withColumn("appended", ~F.col("batch").isin(refused) if refused else F.lit(True))
+
+
 def measurement_append(spark: SparkSession, folder: str, batch: DataFrame, readings: DataFrame | None = None,
                        runs: tuple[str, ...] = ()) -> DataFrame:
     """Append measurements without deduplication, written partitioned by reading hour.
