@@ -191,3 +191,10 @@ def test_a_post_without_a_customer_does_not_stop_the_close(spark, root):
         {"customer_id": F.lit(None).cast("string"), "occurred_at": end})
     none = spark.createDataFrame([], "customer_id string, total_microcredits long")
     assert stray.count() == 1 and ledger.usage_postings(none, stray, as_of).isEmpty()
+
+
+def test_priced_rows_of_a_resource_lie_together(spark, root):
+    """In each file a resource's hours follow each other, so its long id takes little room."""
+    for path in charging.price_measurements(spark, f"{root}/sf0.001").inputFiles():
+        ids = [r.resource_natural_id for r in spark.read.parquet(path).collect()]
+        assert ids == sorted(ids)

@@ -33,7 +33,8 @@ def price_period(spark: SparkSession, store, as_of, out_folder: str,
     # The count is observed while the rows are written, not by another pass.
     seen = Observation("pricing")
     priced = priced.observe(seen, F.count(F.when(F.col("newly_priced"), 1)).alias("newly"))
-    write_table(with_reading_day(priced), out_folder, "usage_measurement", partition_by="reading_day")
+    write_table(with_reading_day(priced), out_folder, "usage_measurement", partition_by="reading_day",
+                together="resource_natural_id")
     period = pricing.period_readings(store.usage_reading, as_of, zone)
     write_table(period.select(F.col("id").alias("reading_id")), out_folder, REPLACED_READINGS)
     written = read_written(spark, out_folder, "usage_measurement")

@@ -139,16 +139,20 @@ def compact_store(store: StoredTables, out_folder: str, tables: list[str] | None
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None,
-                replaces: bool = False) -> str:
+                replaces: bool = False, together: str | None = None) -> str:
     """Write one table of a run folder; the run folder is new, so nothing is overwritten.
 
-    ``replaces`` marks the written rows as the table's complete new version.
+    ``replaces`` marks the written rows as the table's complete new version. Rows with one value of
+    ``together``, such as a long id that returns every hour, lie next to each other in a file, which then
+    hardly grows by repeating it.
     """
     path = table_path(folder, name)
     if partition_by:
         # Let adaptive execution size the write tasks per partition value:
         # small days are coalesced, heavy ones split across several files.
         df = df.hint("rebalance", partition_by)
+    if together:
+        df = df.sortWithinPartitions(*([partition_by] if partition_by else []), together)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
