@@ -162,3 +162,21 @@ def test_a_run_writes_only_changed_nodes(spark, root):
     now, before = store.with_run(second).resource_node, store.resource_node
     assert now.count() == before.count() == before.select("customer_id", "resource_natural_id").distinct().count()
     assert now.exceptAll(before).count() == 1
+
+
+def test_listings_stay_in_place_when_narrowed_to_the_winners(spark, root):
+    """The winners are few whatever their estimated size, so no listing is shuffled by its snapshot time."""
+    apps = Tables(spark, f"{root}/sf0.001").app_snap
+    first = apps.selectExpr("unix_micros(min(snapshot_ts))").first()[0]
+    winners = spark.range(10**7).filter("id = 0").selectExpr(f"timestamp_micros(id + {first}) AS snapshot_ts")
+    rows, = recording._winning_rows([apps], winners)
+    assert rows.count() == apps.filter(f"unix_micros(snapshot_ts) = {first}").count() > 0
+    assert "BroadcastHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", ["hourly_usage_recording", "record_readings"])
+def test_recorded_rows_of_a_resource_lie_together(spark, root, job):
+    """In each partition a resource's hours follow each other, which keeps files small."""
+    rows = getattr(recording, job)(spark, f"{root}/sf0.001")
+    ids = [[r.resource_natural_id for r in part] for part in rows.rdd.glom().collect()]
+    assert all(part == sorted(part) for part in ids)

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagebook.functions import periods
-from usagebook.functions.joins import broadcast_if_small
 from usagebook.operators import meters, recording
 from usagebook.sources import inventory
 from usagebook.sources.claims import HourClaims
@@ -53,13 +52,13 @@ def _winning_rows(listings: list[DataFrame], winners: DataFrame) -> list[DataFra
     if lo is None:
         return [df.filter(F.lit(False)) for df in listings]
     in_range = F.col("snapshot_ts").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
-    keep = broadcast_if_small(winners)
+    keep = F.broadcast(winners)  # at most one row per hour, however many rows the listings have
     return [df.filter(in_range).join(keep, "snapshot_ts", "left_semi") for df in listings]
 
 
 def write_screened(screened: DataFrame, out_folder: str) -> DataFrame:
     """Store screened observations, which later steps then read, and the rejected ones apart; log how many these are."""
-    write_table(screened, out_folder, "screened_batch")
+    write_table(screened, out_folder, "screened_batch", together="resource_natural_id")
     batch = read_written(screened.sparkSession, out_folder, "screened_batch")
     write_table(batch.filter(~F.col("accepted")), out_folder, "quarantine")
     for row in batch.groupBy("reason").count().collect():
@@ -105,7 +104,8 @@ def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame,
 
     # Then facts, then the readings that make them visible.
     recorded = acc.withColumnRenamed("snapshot_ts", "reading_created_at")
-    write_table(_measurement_rows(recorded), out_folder, "usage_measurement", partition_by="reading_day")
+    write_table(_measurement_rows(recorded), out_folder, "usage_measurement", partition_by="reading_day",
+                together="resource_natural_id")
     write_table(recording.readings_for(winners.select("snapshot_ts")), out_folder, "usage_reading")
     if claims is not None:
         claims.check(out_folder)
