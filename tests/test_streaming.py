@@ -132,3 +132,20 @@ def test_one_attempt_of_a_batch_commits(spark):
     with pytest.raises(Py4JJavaError):
         log.commit(3, second)
     assert log.attempt_dirs() == BatchCommitLog(spark, log.state_dir).attempt_dirs() == [(3, first)]
+
+
+def test_newest_results_are_found_without_shuffling_them(spark):
+    results = spark.range(10**7).filter("id < 3").selectExpr("timestamp_seconds(0) AS snapshot_ts", "id AS batch_id", "id AS value")
+    out = jobs.latest_versions(results, "", spark)
+    assert [r.value for r in out.collect()] == [2]
+    assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_staged_rows_of_an_app_lie_together(spark, root):
+    from usagebook.streaming.listings import LISTINGS as SCHEMAS
+
+    apps = Tables(spark, f"{root}/sf0.001").app_snap.orderBy("snapshot_ts").coalesce(1)
+    others = [F.lit(None).cast(SCHEMAS[name][1]).alias(name) for name in ("process", "service_instance")]
+    rows = apps.select(F.lit("app").alias("listing"), "snapshot_ts", "received_at", F.struct(*apps.columns).alias("app"), *others)
+    staged = [r.guid for r in jobs._stage(rows, new_run_dir(spark, "staged")).select("app.guid").collect()]
+    assert len(staged) == apps.count() and staged == sorted(staged)

@@ -23,7 +23,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagebook.functions.joins import broadcast_if_small
 from usagebook.operators import meters, quality, recording
 from usagebook.plans.recording import RECORDED_COLUMNS, record_snapshots
 from usagebook.sources import schemas
@@ -53,19 +52,25 @@ def _staged_schema():
     return T.StructType(fields)
 
 
+def _stage(rows: DataFrame, attempt: str) -> DataFrame:
+    """Store a batch's listing rows and read them back; what was listed every hour lies together, so files stay small."""
+    path = os.path.join(attempt, f"{STAGED}.parquet")
+    listed = F.coalesce("app.guid", "process.guid", "service_instance.guid")
+    rows.sortWithinPartitions(listed).write.parquet(path)
+    return rows.sparkSession.read.schema(_staged_schema()).parquet(path)
+
+
 def app_meter_handler(log: BatchCommitLog):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        spark = batch.sparkSession
         attempt = log.new_attempt(batch_id)
         earlier = log.read(STAGED, _staged_schema())
         if earlier is not None:
             # A listing that has been staged before is a repeated export.
             batch = batch.join(earlier.select("listing", "snapshot_ts").distinct(), ["listing", "snapshot_ts"], "left_anti").select(*batch.columns)
-        batch.write.parquet(os.path.join(attempt, f"{STAGED}.parquet"))
-        this = spark.read.schema(_staged_schema()).parquet(os.path.join(attempt, f"{STAGED}.parquet"))
-        touched = broadcast_if_small(this.select("snapshot_ts").distinct())
+        this = _stage(batch, attempt)
+        touched = F.broadcast(this.select("snapshot_ts").distinct())  # a few per hour, however long the listings
         rows = this if earlier is None else earlier.drop("batch_id").unionByName(this)
         rows = rows.join(touched, "snapshot_ts", "left_semi")
         out = meters.app_memory_usage(split_listing(rows, "app"), split_listing(rows, "process"))
@@ -79,7 +84,7 @@ def latest_versions(results: DataFrame | None, empty_schema: str, spark: SparkSe
     if results is None:
         return spark.createDataFrame([], empty_schema)
     newest = results.groupBy("snapshot_ts").agg(F.max("batch_id").alias("batch_id"))
-    return results.join(newest, ["snapshot_ts", "batch_id"], "left_semi").drop("batch_id")
+    return results.join(F.broadcast(newest), ["snapshot_ts", "batch_id"], "left_semi").drop("batch_id")
 
 
 def run_app_meter_stream(spark: SparkSession, landing: str, state_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -155,11 +160,9 @@ def recording_handler(log: BatchCommitLog, base_folders: list[str], compact_ever
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        spark = batch.sparkSession
         attempt = log.new_attempt(batch_id)
-        with_held(batch).write.parquet(os.path.join(attempt, f"{STAGED}.parquet"))
-        rows = spark.read.schema(_staged_schema()).parquet(os.path.join(attempt, f"{STAGED}.parquet"))
-        store = _recording_store(spark, log, base_folders, compact_every)
+        rows = _stage(with_held(batch), attempt)
+        store = _recording_store(batch.sparkSession, log, base_folders, compact_every)
         # A few hours at most wait at a time.
         waiting = [r.hour for r in undecided_hours(rows, store.usage_reading, patience).collect()]
         held = F.date_trunc("hour", "snapshot_ts").isin(waiting)
