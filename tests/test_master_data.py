@@ -183,3 +183,5 @@ def test_appended_measurements_lie_in_their_hour(spark, root):
     readings = spark.sql("select 999999L as id, timestamp'2025-05-01 10:30' as created_at")
     got = catalog.measurement_append(spark, folder, batch, readings).filter("reading_id = 999999")
     assert got.count() == 3 and any("reading_hour=2025-05-01-10" in f for f in got.inputFiles())
+    parts = [[r.resource_natural_id for r in part] for part in got.rdd.glom().collect()]
+    assert all(ids == sorted(ids) for ids in parts)  # a resource's rows lie together

@@ -70,7 +70,8 @@ def measurement_append(spark: SparkSession, folder: str, batch: DataFrame, readi
     """Append measurements without deduplication, written partitioned by reading hour.
 
     ``readings(id, created_at)`` gives the times of the batch's readings that are not stored yet. Returns
-    the stored rows, those of earlier ``runs`` included, plus the appended ones.
+    the stored rows, those of earlier ``runs`` included, plus the appended ones. Within a partition each
+    resource's rows lie together, so its long id takes little room wherever they are written.
     """
     t = StoredTables(spark, [folder, *runs])
     stored = t.usage_measurement
@@ -82,7 +83,7 @@ def measurement_append(spark: SparkSession, folder: str, batch: DataFrame, readi
     write_table(hours, out, "usage_measurement", partition_by="reading_hour")
     finish_run(spark, out)
     appended = read_written(spark, out, "usage_measurement").select(*stored.columns)
-    return catalog.append_rows(stored, appended)
+    return catalog.append_rows(stored, appended).sortWithinPartitions("resource_natural_id")
 
 
 def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
