@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from usagebook.operators import meters
 from usagebook.operators.recording import UUID_PATTERN
 from usagebook.plans import metering
 from usagebook.plans.reference_sql import reference_sql
@@ -39,3 +40,16 @@ def test_changed_resources_bring_their_orgs_and_kinds(spark, root):
     assert named.join(changed.select(F.lower("cf_org_id").alias("id")), "id", "left_semi").join(orgs, "id", "left_anti").count() == 0
     kinds = before.usage_resource.select("meter", F.col("kind_natural_id").alias("natural_id")).union(after.resource_kind.select("meter", "natural_id"))
     assert changed.selectExpr("meter", "kind_natural_id as natural_id").join(kinds, ["meter", "natural_id"], "left_anti").count() == 0
+
+
+def test_an_apps_hours_stay_together(spark):
+    """Listings made up for the test: 10 apps in each of 24 hours, with two processes each; the app of none has no memory."""
+    listed = spark.range(0, 240, 1, 8).selectExpr(
+        "timestamp_seconds(1743638400 + 3600 * (id div 10)) AS snapshot_ts", "concat('app-', id % 10) AS guid", "'shop' AS name",
+        "'STARTED' AS state", "named_struct('guid', 's', 'name', 'dev', 'organization_guid', 'o') AS space",
+        "named_struct('space', named_struct('data', named_struct('guid', 's'))) AS relationships")
+    processes = listed.where("guid <> 'app-0'").selectExpr(
+        "snapshot_ts", "named_struct('app', named_struct('data', named_struct('guid', guid))) AS relationships", "2L AS instances", "64L AS memory_in_mb")
+    used = meters.app_memory_usage(listed, processes.union(processes)).withColumn("task", F.spark_partition_id())
+    found = used.groupBy("resource_natural_id").agg(F.count_distinct("task"), F.count_distinct("snapshot_ts"), F.count("*"), F.min("value"), F.max("value"))
+    assert {tuple(r) for r in found.collect()} == {(f"app-{i}", 1, 24, 24, 256 * (i > 0), 256 * (i > 0)) for i in range(10)}

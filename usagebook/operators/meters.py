@@ -9,7 +9,7 @@ in by producing the same columns (see :func:`reading_union`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagebook.functions import paths
@@ -24,28 +24,35 @@ OBSERVATION_COLUMNS = ("snapshot_ts", "meter", "resource_natural_id", "kind_natu
                        "customer_id", "value", "errors")
 
 
-def process_memory(processes: DataFrame) -> DataFrame:
-    """Sum of instances x memory MB per (snapshot, app); every listed process row counts."""
-    return processes.groupBy(
-        "snapshot_ts", F.col("relationships.app.data.guid").alias("app_guid")
-    ).agg(F.sum(F.col("instances") * F.col("memory_in_mb")).alias("memory_mb"))
+def with_process_memory(apps: DataFrame, processes: DataFrame) -> DataFrame:
+    """Listed apps with ``value``: instances x memory MB, summed over every process their snapshot lists for them.
+
+    An app is listed again every hour, so both listings meet by app alone: its hours then travel and stay next to
+    each other, where repeating its ids takes hardly any room.
+    """
+    used = processes.select("snapshot_ts", F.col("relationships.app.data.guid").alias("guid"),
+                            (F.col("instances") * F.col("memory_in_mb")).alias("memory_mb")).filter(F.col("guid").isNotNull())
+    rows = apps.withColumn("is_app", F.lit(True)).unionByName(used, allowMissingColumns=True)
+    memory = F.sum("memory_mb").over(Window.partitionBy("guid", "snapshot_ts"))
+    return (rows.sortWithinPartitions("guid").repartition("guid")
+            .withColumn("value", F.coalesce(memory, F.lit(0)).cast("long")).filter("is_app").drop("is_app", "memory_mb"))
 
 
 def _started_apps(apps: DataFrame) -> DataFrame:
     return apps.filter(F.col("state") == "STARTED")
 
 
+def _space_org() -> list[Column]:
+    """All that attribution needs of the included space, so that the rest of it need not be carried along."""
+    return [F.col("space").isNull().alias("space_missing"), F.col("space.organization_guid").alias("space_org")]
+
+
 def app_usage_detail(apps: DataFrame, processes: DataFrame) -> DataFrame:
     """App meter rows with the app's name and included space kept for attribution and nodes."""
-    mem = process_memory(processes)
-    started = _started_apps(apps).select(
-        "snapshot_ts", "guid", "name", "space", F.col("relationships.space.data.guid").alias("space_ref"))
-    joined = started.join(
-        mem, (started.snapshot_ts == mem.snapshot_ts) & (started.guid == mem.app_guid), "left"
-    ).select(started["*"], F.coalesce(mem.memory_mb, F.lit(0)).cast("long").alias("value"))
-    return joined.select(
+    started = _started_apps(apps).select("snapshot_ts", "guid", "name", "space", *_space_org())
+    return with_process_memory(started, processes).select(
         "snapshot_ts", F.lit(APP_METER).alias("meter"), F.col("guid").alias("resource_natural_id"),
-        F.lit("").alias("kind_natural_id"), "value", "name", "space",
+        F.lit("").alias("kind_natural_id"), "value", "name", "space", "space_missing", "space_org",
         F.array().cast("array<string>").alias("meter_errors"),
         F.lit(None).cast("string").alias("plan_name"), F.lit(None).cast("string").alias("offering_name"),
     )
@@ -70,7 +77,7 @@ def service_usage_detail(instances: DataFrame) -> DataFrame:
     return instances.filter(F.col("type") == "managed").select(
         "snapshot_ts", F.lit(SERVICE_METER).alias("meter"), F.col("guid").alias("resource_natural_id"),
         F.col("relationships.service_plan.data.guid").alias("kind_natural_id"),
-        F.lit(1).cast("long").alias("value"), "name", "space", errors.alias("meter_errors"),
+        F.lit(1).cast("long").alias("value"), "name", "space", *_space_org(), errors.alias("meter_errors"),
         F.col("service_plan.name").alias("plan_name"),
         F.col("service_plan.service_offering.name").alias("offering_name"),
     )
@@ -93,8 +100,7 @@ def attribute(detail: DataFrame, orgs: DataFrame) -> DataFrame:
     space keeps the row with a 'space not found' error ahead of the meter's
     own errors. An org unknown to the catalog keeps its id with no customer.
     """
-    space_missing = F.col("space").isNull()
-    org_raw = F.col("space.organization_guid")
+    space_missing, org_raw = F.col("space_missing"), F.col("space_org")
     org_id = F.when(space_missing | (org_raw == ""), F.lit(None).cast("string")).otherwise(org_raw)
     errors = F.concat(
         F.when(space_missing, F.array(F.lit("space not found"))).otherwise(F.array().cast("array<string>")),
