@@ -180,3 +180,14 @@ def test_recorded_rows_of_a_resource_lie_together(spark, root, job):
     rows = getattr(recording, job)(spark, f"{root}/sf0.001")
     ids = [[r.resource_natural_id for r in part] for part in rows.rdd.glom().collect()]
     assert all(part == sorted(part) for part in ids)
+
+
+def test_recorded_hours_of_an_app_share_a_file(spark, root):
+    """Listings that arrive in many files are stored by resource, where a long id takes room once."""
+    folder, run = f"{root}/sf0.001", new_run_dir(spark, "test-together")
+    t = Tables(spark, folder)
+    listings = [df.repartition(8) for df in (t.app_snap, t.process_snap, t.service_instance_snap)]
+    recording.record_snapshots(StoredTables(spark, [folder]), *listings, run)
+    stored = spark.read.parquet(f"{run}/screened_batch.parquet").where("meter = 'cfapps'")
+    files = stored.selectExpr("resource_natural_id AS id", "_metadata.file_path AS file").distinct()
+    assert files.count() == files.select("id").distinct().count() > 1
