@@ -149,3 +149,16 @@ def test_staged_rows_of_an_app_lie_together(spark, root):
     rows = apps.select(F.lit("app").alias("listing"), "snapshot_ts", "received_at", F.struct(*apps.columns).alias("app"), *others)
     staged = [r.guid for r in jobs._stage(rows, new_run_dir(spark, "staged")).select("app.guid").collect()]
     assert len(staged) == apps.count() and staged == sorted(staged)
+
+
+def test_recorded_hours_of_an_app_share_a_file_of_their_batch(spark, root):
+    """Exports of many hours that are recorded at once are stored by resource, not by hour."""
+    folder, state = f"{root}/sf0.001", new_run_dir(spark, "stream-state")
+    landing, n, land = _land_in_waves(spark, folder, waves=8)
+    for i in range(n):
+        land(i)
+    recorded = jobs.run_recording_stream(spark, landing, [folder], state, patience=0)
+    assert _same(recorded, recording.hourly_usage_recording(spark, folder))
+    stored = spark.read.parquet(f"{state}/batches/batch=*/attempt=*/{jobs.RESULT}.parquet").where("meter = 'cfapps'")
+    files = stored.selectExpr("resource_natural_id AS id", "_metadata.file_path AS file").distinct()
+    assert files.count() == files.select("id").distinct().count() > 1
