@@ -30,6 +30,8 @@ def price_period(spark: SparkSession, store, as_of, out_folder: str,
     """
     priced = pricing.price_measurements(store.usage_measurement, store.usage_reading, store.usage_resource,
                                         store.price_list, as_of, zone)
+    # Stored facts lie by hour. By resource they take much less room on their way to the files of each day.
+    priced = priced.sortWithinPartitions("resource_natural_id")
     # The count is observed while the rows are written, not by another pass.
     seen = Observation("pricing")
     priced = priced.observe(seen, F.count(F.when(F.col("newly_priced"), 1)).alias("newly"))
