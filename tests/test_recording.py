@@ -191,3 +191,40 @@ def test_recorded_hours_of_an_app_share_a_file(spark, root):
     stored = spark.read.parquet(f"{run}/screened_batch.parquet").where("meter = 'cfapps'")
     files = stored.selectExpr("resource_natural_id AS id", "_metadata.file_path AS file").distinct()
     assert files.count() == files.select("id").distinct().count() > 1
+
+
+def _hourly_listings(spark, apps, hours):
+    """Listings of as many apps with one process each, the same every hour."""
+    at = "timestamp'2025-04-03 00:01:00' + make_interval(0, 0, 0, 0, cast(id div {0} AS int)) AS snapshot_ts".format(apps)
+    guid = f"format_string('00000000-0000-4000-8000-%012d', id % {apps})"
+    listed = spark.range(apps * hours).selectExpr("id", at, f"{guid} AS guid").selectExpr("*", "snapshot_ts AS received_at")
+    space = "named_struct('guid', 'space', 'name', 'dev', 'organization_guid', '10000000-0000-4000-8000-000000000000') AS space"
+    return (listed.selectExpr("snapshot_ts", "received_at", "guid", "concat('app-', guid) AS name", "'STARTED' AS state", space),
+            listed.selectExpr("snapshot_ts", "received_at", "guid", "2L AS instances", "64L AS memory_in_mb",
+                              "named_struct('app', named_struct('data', named_struct('guid', guid))) AS relationships"))
+
+
+def test_tasks_sort_a_bounded_number_of_rows(spark, root, monkeypatch):
+    """However little room repeated ids take, recorded rows are dealt to tasks by their number."""
+    from usagebook.sources import store
+
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 500, raising=False)
+    folder, run = f"{root}/sf0.001", new_run_dir(spark, "test-tasks")
+    apps, processes = _hourly_listings(spark, apps=40, hours=48)
+    instances = Tables(spark, folder).service_instance_snap.limit(0)
+    recorded = recording.record_snapshots(StoredTables(spark, [folder]), apps, processes, instances, run)
+    assert [tuple(r) for r in recorded.groupBy("value").count().collect()] == [(128, 40 * 48)]
+    for table in ("screened_batch", "usage_measurement"):
+        files = spark.read.parquet(f"{run}/{table}.parquet").selectExpr("_metadata.file_path AS file").groupBy("file").count()
+        assert max(r["count"] for r in files.collect()) < 1000
+
+
+def test_hours_of_a_resource_collapse_without_a_sort(spark):
+    from usagebook.operators.recording import first_seen_resources
+
+    rows = [(3, "a", "old", None), (2, "a", "new", "y"), (2, "a", "new", "x"), (2, "a", "new", None), (4, "a", "first", "x"), (5, "b", None, None)]
+    seen = spark.createDataFrame(rows, "at long, resource_natural_id string, kind_natural_id string, org_id string").selectExpr(
+        "timestamp_seconds(at) AS snapshot_ts", "'cfapps' AS meter", "resource_natural_id", "kind_natural_id", "org_id")
+    first = first_seen_resources(seen)
+    assert sorted(tuple(r) for r in first.collect()) == [("cfapps", "a", "new", "x"), ("cfapps", "b", None, None)]
+    assert "HashAggregate" in first._jdf.queryExecution().executedPlan().toString()

@@ -24,18 +24,19 @@ OBSERVATION_COLUMNS = ("snapshot_ts", "meter", "resource_natural_id", "kind_natu
                        "customer_id", "value", "errors")
 
 
-def with_process_memory(apps: DataFrame, processes: DataFrame) -> DataFrame:
+def with_process_memory(apps: DataFrame, processes: DataFrame, tasks: int | None = None) -> DataFrame:
     """Listed apps with ``value``: instances x memory MB, summed over every process their snapshot lists for them.
 
-    An app is listed again every hour, so both listings meet by app alone: its hours then travel and stay next to
-    each other, where repeating its ids takes hardly any room.
+    An app is listed again every hour, so both listings meet by app alone: its hours then stay next to each other,
+    where repeating its ids takes hardly any room. They are sorted after the shuffle only, in ``tasks`` tasks if given:
+    a task that reads a listing may hold far more rows than fit its memory.
     """
     used = processes.select("snapshot_ts", F.col("relationships.app.data.guid").alias("guid"),
                             (F.col("instances") * F.col("memory_in_mb")).alias("memory_mb")).filter(F.col("guid").isNotNull())
     rows = apps.withColumn("is_app", F.lit(True)).unionByName(used, allowMissingColumns=True)
     memory = F.sum("memory_mb").over(Window.partitionBy("guid", "snapshot_ts"))
-    return (rows.sortWithinPartitions("guid").repartition("guid")
-            .withColumn("value", F.coalesce(memory, F.lit(0)).cast("long")).filter("is_app").drop("is_app", "memory_mb"))
+    by_app = rows.repartition(tasks, "guid") if tasks else rows.repartition("guid")
+    return (by_app.withColumn("value", F.coalesce(memory, F.lit(0)).cast("long")).filter("is_app").drop("is_app", "memory_mb"))
 
 
 def _started_apps(apps: DataFrame) -> DataFrame:
@@ -47,10 +48,10 @@ def _space_org() -> list[Column]:
     return [F.col("space").isNull().alias("space_missing"), F.col("space.organization_guid").alias("space_org")]
 
 
-def app_usage_detail(apps: DataFrame, processes: DataFrame) -> DataFrame:
+def app_usage_detail(apps: DataFrame, processes: DataFrame, tasks: int | None = None) -> DataFrame:
     """App meter rows with the app's name and included space kept for attribution and nodes."""
     started = _started_apps(apps).select("snapshot_ts", "guid", "name", "space", *_space_org())
-    return with_process_memory(started, processes).select(
+    return with_process_memory(started, processes, tasks).select(
         "snapshot_ts", F.lit(APP_METER).alias("meter"), F.col("guid").alias("resource_natural_id"),
         F.lit("").alias("kind_natural_id"), "value", "name", "space", "space_missing", "space_org",
         F.array().cast("array<string>").alias("meter_errors"),
@@ -58,9 +59,9 @@ def app_usage_detail(apps: DataFrame, processes: DataFrame) -> DataFrame:
     )
 
 
-def app_memory_usage(apps: DataFrame, processes: DataFrame) -> DataFrame:
+def app_memory_usage(apps: DataFrame, processes: DataFrame, tasks: int | None = None) -> DataFrame:
     """Memory MB of each STARTED app per snapshot, summed over its processes; 0 without any."""
-    return app_usage_detail(apps, processes).select(*METER_COLUMNS)
+    return app_usage_detail(apps, processes, tasks).select(*METER_COLUMNS)
 
 
 def service_usage_detail(instances: DataFrame) -> DataFrame:

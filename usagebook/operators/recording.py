@@ -100,13 +100,15 @@ def first_seen_resources(accepted_obs: DataFrame) -> DataFrame:
     """Per (meter, resource id), kind and org from its earliest snapshot.
 
     Ties in that snapshot take the smallest kind, then the smallest org id
-    with nulls last. A grouped minimum over a struct keeps this a partial
-    (map-side) aggregate, so a resource with very many rows is cheap.
+    with nulls last. The hours of a resource collapse first, by a minimum that
+    needs no sort, so only its few different kinds and orgs are compared.
     """
+    key = ["meter", F.col("resource_natural_id").alias("natural_id")]
+    seen = accepted_obs.groupBy(*key, "kind_natural_id", "org_id").agg(F.min("snapshot_ts").alias("snapshot_ts"))
     order = F.struct(
         "snapshot_ts", F.col("kind_natural_id").isNull(), "kind_natural_id",
         F.col("org_id").isNull(), "org_id")
-    return accepted_obs.groupBy("meter", F.col("resource_natural_id").alias("natural_id")).agg(
+    return seen.groupBy("meter", "natural_id").agg(
         F.min(order).alias("o")
     ).select("meter", "natural_id", F.col("o.kind_natural_id").alias("kind_natural_id"),
              F.col("o.org_id").alias("cf_org_id"))

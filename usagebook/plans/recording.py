@@ -20,7 +20,7 @@ from usagebook.functions import periods
 from usagebook.operators import meters, recording
 from usagebook.sources import inventory
 from usagebook.sources.claims import HourClaims
-from usagebook.sources.store import StoredTables, finish_run, read_written, with_reading_day, write_table
+from usagebook.sources.store import StoredTables, finish_run, read_written, tasks_for, with_reading_day, write_table
 from usagebook.sources.tables import Tables, checkpointed, new_run_dir
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,8 @@ def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame,
     apps, processes, instances = _winning_rows([apps, processes, instances], winners)
 
     # Meters and nodes both read only the winning snapshots' listing rows.
-    details = [meters.app_usage_detail(apps, processes), meters.service_usage_detail(instances)]
+    details = [meters.app_usage_detail(apps, processes, tasks_for(apps.count() + processes.count())),
+               meters.service_usage_detail(instances).repartition(tasks_for(instances.count()), "resource_natural_id")]
     screened = recording.observation_screen(meters.reading_union(details, store.cf_org))
 
     batch = write_screened(screened, out_folder)
@@ -105,7 +106,7 @@ def record_snapshots(store: StoredTables, apps: DataFrame, processes: DataFrame,
     # Then facts, then the readings that make them visible.
     recorded = acc.withColumnRenamed("snapshot_ts", "reading_created_at")
     write_table(_measurement_rows(recorded), out_folder, "usage_measurement", partition_by="reading_day",
-                together="resource_natural_id")
+                together="resource_natural_id", rows=acc.count())
     write_table(recording.readings_for(winners.select("snapshot_ts")), out_folder, "usage_reading")
     if claims is not None:
         claims.check(out_folder)

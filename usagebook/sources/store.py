@@ -138,16 +138,27 @@ def compact_store(store: StoredTables, out_folder: str, tables: list[str] | None
     return StoredTables(store.spark, [out_folder])
 
 
+# Rows that one task sorts in memory. Repeated ids compress so well that the bytes of a shuffle or file say little about them.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks share ``rows`` rows, so that none has to spill them when it sorts."""
+    return max(1, -(-rows // ROWS_PER_TASK))
+
+
 def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None,
-                replaces: bool = False, together: str | None = None) -> str:
+                replaces: bool = False, together: str | None = None, rows: int | None = None) -> str:
     """Write one table of a run folder; the run folder is new, so nothing is overwritten.
 
     ``replaces`` marks the written rows as the table's complete new version. Rows with one value of
     ``together``, such as a long id that returns every hour, lie next to each other in a file, which then
-    hardly grows by repeating it.
+    hardly grows by repeating it. If the number of ``rows`` is known, each task gets a like share of them.
     """
     path = table_path(folder, name)
-    if partition_by:
+    if partition_by and together and rows is not None:
+        df = df.repartitionByRange(tasks_for(rows), partition_by, together)
+    elif partition_by:
         # Let adaptive execution size the write tasks per partition value:
         # small days are coalesced, heavy ones split across several files.
         df = df.hint("rebalance", partition_by)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from usagebook.operators import meters, quality, recording
 from usagebook.plans.recording import RECORDED_COLUMNS, record_snapshots
 from usagebook.sources import schemas
-from usagebook.sources.store import StoredTables, compact_store
+from usagebook.sources.store import StoredTables, compact_store, tasks_for
 from usagebook.sources.tables import new_run_dir
 from usagebook.streaming.listings import BatchCommitLog, split_listing, unified_stream
 
@@ -73,7 +73,7 @@ def app_meter_handler(log: BatchCommitLog):
         touched = F.broadcast(this.select("snapshot_ts").distinct())  # a few per hour, however long the listings
         rows = this if earlier is None else earlier.drop("batch_id").unionByName(this)
         rows = rows.join(touched, "snapshot_ts", "left_semi")
-        out = meters.app_memory_usage(split_listing(rows, "app"), split_listing(rows, "process"))
+        out = meters.app_memory_usage(split_listing(rows, "app"), split_listing(rows, "process"), tasks_for(rows.count()))
         out.write.parquet(os.path.join(attempt, f"{RESULT}.parquet"))
         log.commit(batch_id, attempt)
     return handle
